@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import cleaning, market, star
+from staylens.operators import cleaning, distributions, market, star
 from staylens.sources.raw import RawTables
 
 
@@ -117,3 +117,32 @@ def map_points(spark: SparkSession, source_dir: str) -> DataFrame:
 def neighbourhood_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = Inputs(spark, source_dir)
     return market.neighbourhood_coverage(inputs.enriched(), inputs.raw.neighbourhoods())
+
+
+# --- distributions ----------------------------------------------------------------
+
+
+def _capped_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.price_cap(Inputs(spark, source_dir).enriched())
+
+
+def price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.price_histogram(_capped_prices(spark, source_dir))
+
+
+def price_kde(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.price_kde(_capped_prices(spark, source_dir))
+
+
+def price_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.price_box_stats(_capped_prices(spark, source_dir))
+
+
+def approx_price_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distributions.approx_price_box_stats(_capped_prices(spark, source_dir))
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    enriched = Inputs(spark, source_dir).enriched()
+    box = distributions.price_box_stats(market.price_cap(enriched))
+    return distributions.price_outliers(enriched, box)
