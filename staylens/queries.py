@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import cleaning, distributions, market, star
+from staylens.operators import cleaning, distributions, inference, market, star
 from staylens.sources.raw import RawTables
 
 
@@ -146,3 +146,46 @@ def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     enriched = Inputs(spark, source_dir).enriched()
     box = distributions.price_box_stats(market.price_cap(enriched))
     return distributions.price_outliers(enriched, box)
+
+
+# --- price statistics ----------------------------------------------------------------
+
+
+def _cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.complete_cases(Inputs(spark, source_dir).enriched())
+
+
+def complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cases(spark, source_dir)
+
+
+def two_group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.two_group_summary(_cases(spark, source_dir))
+
+
+def welch_t_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.welch_t_test(inference.two_group_summary(_cases(spark, source_dir)))
+
+
+def cohens_d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.cohens_d(inference.two_group_summary(_cases(spark, source_dir)))
+
+
+def ols_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.ols_coefficients(_cases(spark, source_dir))
+
+
+def ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.ols_fit_stats(_cases(spark, source_dir))
+
+
+def ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.ols_diagnostics(_cases(spark, source_dir))
+
+
+def vif(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.vif(_cases(spark, source_dir))
+
+
+def statistical_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inference.statistical_analysis(_cases(spark, source_dir))
