@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning, distributions, inference, market, star
+from staylens.plans import batch
 from staylens.sources.raw import RawTables
+from staylens.sources.store import TableStore
 
 
 class Inputs:
@@ -189,3 +191,57 @@ def vif(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def statistical_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return inference.statistical_analysis(_cases(spark, source_dir))
+
+
+# --- jobs that write tables ----------------------------------------------------------
+
+
+def _job(spark: SparkSession, source_dir: str) -> tuple[RawTables, TableStore]:
+    return RawTables(spark, source_dir), TableStore.for_dataset(spark, source_dir)
+
+
+def clean_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    return batch.run_clean_listings(raw, store)
+
+
+def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    return batch.run_clean_calendar(raw, store)
+
+
+def convert_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    return batch.run_convert_neighbourhoods(raw, store)
+
+
+def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    return batch.write_dim_hosts(cleaning.clean_listings(raw.listings()), store)
+
+
+def fact_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    return batch.write_fact_calendar(
+        cleaning.clean_listings(raw.listings()), cleaning.clean_calendar(raw.calendar()), store
+    )
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    listings_clean = batch.run_clean_listings(raw, store)
+    calendar_clean = batch.run_clean_calendar(raw, store)
+    return batch.run_build_star_schema(listings_clean, calendar_clean, store)
+
+
+def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    listings_clean = batch.run_clean_listings(raw, store)
+    calendar_clean = batch.run_clean_calendar(raw, store)
+    batch.run_build_star_schema(listings_clean, calendar_clean, store)
+    return store.read(batch.DIM_LISTINGS)
+
+
+def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    return batch.run_full_rebuild(raw, store)
