@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import cleaning, distributions, inference, market, star
-from staylens.plans import batch
+from staylens.config import ensure_checkpoint_dir
+from staylens.operators import cleaning, distributions, inference, market, pricing, segments, star
+from staylens.plans import batch, training
 from staylens.sources.raw import RawTables
 from staylens.sources.store import TableStore
 
@@ -245,3 +246,89 @@ def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, store = _job(spark, source_dir)
     return batch.run_full_rebuild(raw, store)
+
+
+# --- price model ---------------------------------------------------------------------
+
+
+def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_features(Inputs(spark, source_dir).enriched())
+
+
+def price_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model_rows(spark, source_dir)
+
+
+def kfold_assign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.kfold_assign(_model_rows(spark, source_dir))
+
+
+def fit_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    rows = pricing.training_frame(_model_rows(spark, source_dir))
+    return pricing.recommended_prices(pricing.fit_price_model(rows), rows)
+
+
+def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    rows = pricing.training_frame(_model_rows(spark, source_dir))
+    return pricing.feature_importance(spark, pricing.fit_price_model(rows))
+
+
+def price_model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore.for_dataset(spark, source_dir)
+    ensure_checkpoint_dir(spark)
+    rows = pricing.training_frame(_model_rows(spark, source_dir))
+    model = pricing.fit_price_model(rows)
+    loaded = training.publish_price_model(rows, store, model)
+    return training.prediction_pairs(model, loaded, rows)
+
+
+def price_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore.for_dataset(spark, source_dir)
+    return training.run_price_model_training(_model_rows(spark, source_dir), store)
+
+
+def validate_scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.validate_scoring_rows(RawTables(spark, source_dir).scoring_requests())
+
+
+def batch_price_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the price model of these listings, load it from storage and price every request."""
+    store = TableStore.for_dataset(spark, source_dir)
+    training.publish_price_model(pricing.training_frame(_model_rows(spark, source_dir)), store)
+    model = training.load_published_model(store)
+    return pricing.score_requests(model, RawTables(spark, source_dir).scoring_requests())
+
+
+# --- segments --------------------------------------------------------------------------
+
+
+def _clustered(spark: SparkSession, source_dir: str) -> DataFrame:
+    clustered = segments.clustered_features(_model_rows(spark, source_dir))
+    return clustered.cache()
+
+
+def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.standardize(_model_rows(spark, source_dir))
+
+
+def kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clustered(spark, source_dir).select("listing_id", "cluster")
+
+
+def segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_profiles(_clustered(spark, source_dir))
+
+
+def segment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_labels(segments.segment_profiles(_clustered(spark, source_dir)))
+
+
+def segment_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_points(_clustered(spark, source_dir))
+
+
+def listing_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore.for_dataset(spark, source_dir)
+    return training.run_listing_segmentation(_model_rows(spark, source_dir), store)
