@@ -8,13 +8,19 @@ of that dataset (see staylens.config.storage_root) and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
 from staylens.operators import cleaning, distributions, inference, market, pricing, segments, star
 from staylens.plans import batch, training
 from staylens.sources.raw import RawTables
 from staylens.sources.store import TableStore
+from staylens.streaming import calendar as calendar_stream
+from staylens.streaming import scoring as scoring_stream_jobs
 
 
 class Inputs:
@@ -332,3 +338,63 @@ def segment_points(spark: SparkSession, source_dir: str) -> DataFrame:
 def listing_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_dataset(spark, source_dir)
     return training.run_listing_segmentation(_model_rows(spark, source_dir), store)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _stream_run(store: TableStore, name: str) -> tuple[str, str]:
+    """A fresh (output, checkpoint) pair for one replay of the landed table as a stream."""
+    run = f"streams/{name}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return store.path(f"{run}/output"), store.path(f"{run}/checkpoint")
+
+
+def _stored_dimension(spark: SparkSession, source_dir: str) -> tuple[TableStore, DataFrame]:
+    raw, store = _job(spark, source_dir)
+    batch.run_full_rebuild(raw, store)
+    return store, store.read(batch.DIM_LISTINGS)
+
+
+def calendar_stream_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the landed calendar as a stream into a new cleaned-calendar sink."""
+    store = TableStore.for_dataset(spark, source_dir)
+    output, checkpoint = _stream_run(store, "calendar_clean")
+    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    calendar_stream.start_clean_stream(source, output, checkpoint).awaitTermination()
+    return spark.read.parquet(output)
+
+
+def calendar_stream_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the landed calendar as a stream joined to the stored listing dimension."""
+    store, dim = _stored_dimension(spark, source_dir)
+    output, checkpoint = _stream_run(store, "fact_calendar")
+    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    calendar_stream.start_fact_stream(source, dim, output, checkpoint).awaitTermination()
+    return spark.read.parquet(output)
+
+
+def calendar_stream_listing_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    store, dim = _stored_dimension(spark, source_dir)
+    output, checkpoint = _stream_run(store, "listing_occupancy")
+    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    calendar_stream.start_listing_occupancy_stream(source, dim, output, checkpoint).awaitTermination()
+    return spark.read.parquet(output)
+
+
+def calendar_stream_daily_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    store, dim = _stored_dimension(spark, source_dir)
+    output, checkpoint = _stream_run(store, "daily_price")
+    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    calendar_stream.start_daily_price_stream(source, dim, output, checkpoint).awaitTermination()
+    return spark.read.parquet(output).orderBy(F.asc_nulls_last("date"))
+
+
+def scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the price model, then replay the landed requests as a stream through it."""
+    store = TableStore.for_dataset(spark, source_dir)
+    training.publish_price_model(pricing.training_frame(_model_rows(spark, source_dir)), store)
+    model = training.load_published_model(store)
+    output, checkpoint = _stream_run(store, "scoring")
+    source = scoring_stream_jobs.requests_source(spark, source_dir, file_glob="scoring_requests.parquet")
+    scoring_stream_jobs.start_scoring_stream(model, source, output, checkpoint).awaitTermination()
+    return spark.read.parquet(output)
