@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
 from staylens.operators import cleaning, distributions, inference, market, pricing, segments, star
-from staylens.plans import batch, training
+from staylens.plans import batch, reports, training
 from staylens.sources.raw import RawTables
 from staylens.sources.store import TableStore
 from staylens.streaming import calendar as calendar_stream
@@ -398,3 +398,19 @@ def scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     source = scoring_stream_jobs.requests_source(spark, source_dir, file_glob="scoring_requests.parquet")
     scoring_stream_jobs.start_scoring_stream(model, source, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
+
+
+# --- reports ---------------------------------------------------------------------------
+
+
+def eda_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    batch.run_full_rebuild(raw, store)
+    return reports.run_eda_chart_data(store)
+
+
+def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw, store = _job(spark, source_dir)
+    batch.run_full_rebuild(raw, store)
+    training.run_listing_segmentation(pricing.price_features(store.read(batch.DIM_LISTINGS)), store)
+    return reports.run_dashboard_datasets(store)

@@ -66,5 +66,6 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool =
     if not ordered:
         g, e = sorted(g, key=_sort_key), sorted(e, key=_sort_key)
     for i, (a, b) in enumerate(zip(g, e)):
-        ok = all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
-        assert ok, f"row {i} differs:\n got      {a}\n expected {b}"
+        bad = [c for c, x, y in zip(got.columns, a, b) if not _close(x, y, rel, abs_tol)]
+        detail = "; ".join(f"{c}: {x!r:.120} vs {y!r:.120}" for c, x, y in zip(got.columns, a, b) if c in bad)
+        assert not bad, f"row {i} differs in {detail}"
