@@ -165,8 +165,11 @@ def _durbin_watson_numerator(cases: DataFrame, beta: np.ndarray) -> float:
     """Sum of squared steps between neighbouring residuals in RESIDUAL_ORDER, without a global window."""
     spark = cases.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Rows with equal keys have equal residuals and add nothing between them, so
+    # they are folded first: a listing repeated many times cannot crowd one range.
     ordered = (
-        cases.select(*RESIDUAL_ORDER, _residual(beta).alias("e"))
+        cases.groupBy(*RESIDUAL_ORDER)
+        .agg(F.first(_residual(beta)).alias("e"))
         .repartitionByRange(parts, *RESIDUAL_ORDER)
         .sortWithinPartitions(*RESIDUAL_ORDER)
         .select(F.spark_partition_id().alias("part"), "e")
