@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
-from staylens.operators import cleaning, distributions, inference, market, pricing, segments, star
+from staylens.operators import cleaning, distributions, inference, market, pricing, quality, segments, star
 from staylens.plans import batch, reports, training
 from staylens.sources.raw import RawTables
 from staylens.sources.store import TableStore
@@ -414,3 +414,15 @@ def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     batch.run_full_rebuild(raw, store)
     training.run_listing_segmentation(pricing.price_features(store.read(batch.DIM_LISTINGS)), store)
     return reports.run_dashboard_datasets(store)
+
+
+# --- data quality ----------------------------------------------------------------------
+
+
+def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return quality.calendar_coverage(inputs.calendar_clean(), inputs.dim_listings())
+
+
+def rescraped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rescraped_listings(RawTables(spark, source_dir).listings())
