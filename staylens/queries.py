@@ -28,9 +28,13 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.raw = RawTables(spark, source_dir)
+        self._listings_clean: DataFrame | None = None
 
     def listings_clean(self) -> DataFrame:
-        return cleaning.clean_listings(self.raw.listings())
+        # The bed fills take one aggregate job; build the cleaned plan once per query.
+        if self._listings_clean is None:
+            self._listings_clean = cleaning.clean_listings(self.raw.listings())
+        return self._listings_clean
 
     def calendar_clean(self) -> DataFrame:
         return cleaning.clean_calendar(self.raw.calendar())
