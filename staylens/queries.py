@@ -53,22 +53,27 @@ class Inputs:
 
 
 def parse_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw listing with its price text and the parsed nightly price (NULL when not a plain number)."""
     return cleaning.parsed_prices(RawTables(spark, source_dir).listings())
 
 
 def parse_percent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw listing with its host response and acceptance rates as fractions."""
     return cleaning.parsed_rates(RawTables(spark, source_dir).listings())
 
 
 def parse_host_since(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw listing with its host_since text and the parsed date."""
     return cleaning.parsed_host_since(RawTables(spark, source_dir).listings())
 
 
 def impute_bed_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact-median fill values for missing bedrooms and beds, over all raw listings."""
     return cleaning.bed_medians(RawTables(spark, source_dir).listings())
 
 
 def approx_bed_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch medians of raw bedrooms and beds, a fill value that scales to any row count."""
     return cleaning.approx_bed_medians(RawTables(spark, source_dir).listings())
 
 
@@ -76,14 +81,17 @@ def approx_bed_medians(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The listing dimension before enrichment: cleaned listings under analytic column names."""
     return Inputs(spark, source_dir).dim_listings()
 
 
 def conflicting_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hosts whose listings disagree on host attributes, with their number of variants."""
     return star.conflicting_hosts(star.dim_hosts(Inputs(spark, source_dir).listings_clean()))
 
 
 def listing_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-listing calendar days, occupied days, occupancy rate and estimated revenue."""
     inputs = Inputs(spark, source_dir)
     return star.listing_aggregates_from_calendar(inputs.calendar_clean(), inputs.dim_listings())
 
@@ -92,42 +100,52 @@ def listing_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def market_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline market figures: listings, average price, occupancy percent, revenue."""
     return market.market_kpis(Inputs(spark, source_dir).enriched())
 
 
 def market_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard headline row: market figures plus the distinct host count."""
     return market.market_overview(Inputs(spark, source_dir).enriched())
 
 
 def distinct_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of distinct hosts among the enriched listings."""
     return market.distinct_hosts(Inputs(spark, source_dir).enriched())
 
 
 def approx_distinct_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct host count, for very large listing sets."""
     return market.approx_distinct_hosts(Inputs(spark, source_dir).enriched())
 
 
 def neighbourhood_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Neighbourhoods ranked by average price with counts, occupancy and revenue."""
     return market.neighbourhood_ranking(Inputs(spark, source_dir).enriched())
 
 
 def daily_avg_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonality series: mean fact price per calendar night, in date order."""
     return market.daily_avg_price(Inputs(spark, source_dir).daily_totals())
 
 
 def daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar night: fact nights, occupied nights and the occupied share."""
     return market.daily_occupancy(Inputs(spark, source_dir).daily_totals())
 
 
 def price_cap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price, room type and neighbourhood of listings priced below 800, the charts' sample."""
     return market.price_cap(Inputs(spark, source_dir).enriched())
 
 
 def map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map coordinates of listings priced below 1000 inside the 50-400 price band."""
     return market.map_points(Inputs(spark, source_dir).enriched())
 
 
 def neighbourhood_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing counts per lookup neighbourhood, plus listing names the lookup lacks."""
     inputs = Inputs(spark, source_dir)
     return market.neighbourhood_coverage(inputs.enriched(), inputs.raw.neighbourhoods())
 
@@ -140,22 +158,27 @@ def _capped_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """40-bin histogram of capped prices from the observed minimum to maximum."""
     return distributions.price_histogram(_capped_prices(spark, source_dir))
 
 
 def price_kde(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaussian kernel density of capped prices on 200 grid points, also scaled to bin counts."""
     return distributions.price_kde(_capped_prices(spark, source_dir))
 
 
 def price_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot quartiles and whiskers of capped prices per room type (exact quartiles)."""
     return distributions.price_box_stats(_capped_prices(spark, source_dir))
 
 
 def approx_price_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot figures per room type from sketch quartiles, for very large inputs."""
     return distributions.approx_price_box_stats(_capped_prices(spark, source_dir))
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped-price listings beyond their room type's box-plot fences."""
     enriched = Inputs(spark, source_dir).enriched()
     box = distributions.price_box_stats(market.price_cap(enriched))
     return distributions.price_outliers(enriched, box)
@@ -169,38 +192,47 @@ def _cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched listings with price and all three capacity counts, the statistics' rows."""
     return _cases(spark, source_dir)
 
 
 def two_group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, mean and sample variance of price for entire homes and private rooms."""
     return inference.two_group_summary(_cases(spark, source_dir))
 
 
 def welch_t_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Welch's t-test of entire-home against private-room prices."""
     return inference.welch_t_test(inference.two_group_summary(_cases(spark, source_dir)))
 
 
 def cohens_d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohen's d effect size of the entire-home versus private-room price gap."""
     return inference.cohens_d(inference.two_group_summary(_cases(spark, source_dir)))
 
 
 def ols_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-price regression coefficients with standard errors, t, p and 95% intervals."""
     return inference.ols_coefficients(_cases(spark, source_dir))
 
 
 def ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit statistics of the log-price regression: R², F test, likelihood, AIC, BIC."""
     return inference.ols_fit_stats(_cases(spark, source_dir))
 
 
 def ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Residual diagnostics of the log-price regression and the design's condition number."""
     return inference.ols_diagnostics(_cases(spark, source_dir))
 
 
 def vif(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uncentred variance inflation factor of each capacity predictor."""
     return inference.vif(_cases(spark, source_dir))
 
 
 def statistical_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price statistic in long form, one row per section, term and measure."""
     return inference.statistical_analysis(_cases(spark, source_dir))
 
 
@@ -212,26 +244,31 @@ def _job(spark: SparkSession, source_dir: str) -> tuple[RawTables, TableStore]:
 
 
 def clean_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: clean the raw listings and store them as the cleaned listings table."""
     raw, store = _job(spark, source_dir)
     return batch.run_clean_listings(raw, store)
 
 
 def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: type the raw calendar and store it as the cleaned calendar table."""
     raw, store = _job(spark, source_dir)
     return batch.run_clean_calendar(raw, store)
 
 
 def convert_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: store the neighbourhood lookup unchanged."""
     raw, store = _job(spark, source_dir)
     return batch.run_convert_neighbourhoods(raw, store)
 
 
 def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: store the host dimension, one row per distinct host attribute tuple."""
     raw, store = _job(spark, source_dir)
     return batch.write_dim_hosts(cleaning.clean_listings(raw.listings()), store)
 
 
 def fact_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: store the calendar fact, nights of known listings with price and occupied flag."""
     raw, store = _job(spark, source_dir)
     return batch.write_fact_calendar(
         cleaning.clean_listings(raw.listings()), cleaning.clean_calendar(raw.calendar()), store
@@ -239,6 +276,7 @@ def fact_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: clean both inputs and build the star schema; row counts of the three tables."""
     raw, store = _job(spark, source_dir)
     listings_clean = batch.run_clean_listings(raw, store)
     calendar_clean = batch.run_clean_calendar(raw, store)
@@ -246,6 +284,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: build the star schema and return the stored, enriched listing dimension."""
     raw, store = _job(spark, source_dir)
     listings_clean = batch.run_clean_listings(raw, store)
     calendar_clean = batch.run_clean_calendar(raw, store)
@@ -254,6 +293,7 @@ def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: the whole batch chain from raw tables to star schema; row counts of all six tables."""
     raw, store = _job(spark, source_dir)
     return batch.run_full_rebuild(raw, store)
 
@@ -266,26 +306,31 @@ def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model rows: complete enriched listings with truncated counts and the log-price label."""
     return _model_rows(spark, source_dir)
 
 
 def kfold_assign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seeded cross-validation fold of every model row."""
     return pricing.kfold_assign(_model_rows(spark, source_dir))
 
 
 def fit_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the boosted-tree price model on all model rows; in-sample recommended prices."""
     ensure_checkpoint_dir(spark)
     rows = pricing.training_frame(_model_rows(spark, source_dir))
     return pricing.recommended_prices(pricing.fit_price_model(rows), rows)
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised split importance of each price-model feature, ascending."""
     ensure_checkpoint_dir(spark)
     rows = pricing.training_frame(_model_rows(spark, source_dir))
     return pricing.feature_importance(spark, pricing.fit_price_model(rows))
 
 
 def price_model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the fitted price model, reload it from storage, and compare predictions row by row."""
     store = TableStore.for_dataset(spark, source_dir)
     ensure_checkpoint_dir(spark)
     rows = pricing.training_frame(_model_rows(spark, source_dir))
@@ -295,11 +340,13 @@ def price_model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: five-fold validated training in price units, final fit, model published."""
     store = TableStore.for_dataset(spark, source_dir)
     return training.run_price_model_training(_model_rows(spark, source_dir), store)
 
 
 def validate_scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed price request with whether it meets the input limits."""
     return pricing.validate_scoring_rows(RawTables(spark, source_dir).scoring_requests())
 
 
@@ -320,26 +367,32 @@ def _clustered(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population z-scores of price, guests, occupancy and revenue over the model rows."""
     return segments.standardize(_model_rows(spark, source_dir))
 
 
 def kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k-means cluster (best of ten starts) of every model row."""
     return _clustered(spark, source_dir).select("listing_id", "cluster")
 
 
 def segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and unscaled mean price, guests, occupancy and revenue per cluster."""
     return segments.segment_profiles(_clustered(spark, source_dir))
 
 
 def segment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Budget, mid-tier and premium names for the clusters by ascending mean price."""
     return segments.segment_labels(segments.segment_profiles(_clustered(spark, source_dir)))
 
 
 def segment_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price, occupancy and cluster of model rows priced below 800, after clustering."""
     return segments.segment_points(_clustered(spark, source_dir))
 
 
 def listing_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: segment listings, store the labelled profiles as one JSON document, read it back."""
     store = TableStore.for_dataset(spark, source_dir)
     return training.run_listing_segmentation(_model_rows(spark, source_dir), store)
 
@@ -378,6 +431,7 @@ def calendar_stream_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_stream_listing_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the landed calendar as a stream keeping per-listing occupancy and revenue current."""
     store, dim = _stored_dimension(spark, source_dir)
     output, checkpoint = _stream_run(store, "listing_occupancy")
     source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
@@ -386,6 +440,7 @@ def calendar_stream_listing_occupancy(spark: SparkSession, source_dir: str) -> D
 
 
 def calendar_stream_daily_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the landed calendar as a stream keeping the nightly mean price current."""
     store, dim = _stored_dimension(spark, source_dir)
     output, checkpoint = _stream_run(store, "daily_price")
     source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
@@ -408,12 +463,14 @@ def scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def eda_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: write the exploratory chart datasets from the stored star schema; their row counts."""
     raw, store = _job(spark, source_dir)
     batch.run_full_rebuild(raw, store)
     return reports.run_eda_chart_data(store)
 
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: write every dashboard page dataset from the stored tables; their row counts."""
     raw, store = _job(spark, source_dir)
     batch.run_full_rebuild(raw, store)
     training.run_listing_segmentation(pricing.price_features(store.read(batch.DIM_LISTINGS)), store)
@@ -424,9 +481,11 @@ def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar rows, valid nights and coverage per listing id, flagging ids unknown to listings."""
     inputs = Inputs(spark, source_dir)
     return quality.calendar_coverage(inputs.calendar_clean(), inputs.dim_listings())
 
 
 def rescraped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing ids scraped on more than one day, with their distinct prices."""
     return quality.rescraped_listings(RawTables(spark, source_dir).listings())
