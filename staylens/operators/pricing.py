@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from staylens.operators.cleaning import CITY_BOX
+from staylens.operators.partitioning import cached_for_iteration
 from staylens.operators.star import STAR_CTES
 
 # The price model's features, in the order the model reads them.
@@ -94,9 +95,8 @@ def price_model(
 
 
 def training_frame(df: DataFrame) -> DataFrame:
-    """Spread training rows over every core and cache them: each boosting round scans them again."""
-    spark = df.sparkSession
-    return df.repartition(spark.sparkContext.defaultParallelism).cache()
+    """Model rows cached and sized for repeated scans: each boosting round reads them again."""
+    return cached_for_iteration(df)
 
 
 def fit_price_model(features: DataFrame, **params) -> PipelineModel:

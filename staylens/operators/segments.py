@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.market import PRICE_CAP
+from staylens.operators.partitioning import cached_for_iteration
 
 CLUSTER_INPUTS = ("price", "accommodates", "occupancy_rate", "estimated_revenue")
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_INPUTS)
@@ -57,9 +58,9 @@ def fit_kmeans(
     Each run iterates until no centre moves by more than 1e-12, so its final
     centres are the means of the points assigned to them. Runs that leave a
     cluster empty lose to runs that fill all k. The runs are independent jobs
-    and share one cached copy of the points.
+    and share one cached copy of the points, sized for repeated scans.
     """
-    data = _assembled(points).select("features").cache()
+    data = cached_for_iteration(_assembled(points).select("features"))
 
     def run(i: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + i, maxIter=300, tol=1e-12, featuresCol="features").fit(data)
