@@ -93,3 +93,37 @@ GROUP BY id HAVING count(DISTINCT last_scraped) > 1
 
 RESCRAPED_LISTINGS_SQL = _rescraped_sql()
 
+
+
+def host_portfolio(enriched: DataFrame) -> DataFrame:
+    """Per host: listings, neighbourhoods, mean price, revenue, and share of all listings.
+
+    The grouping is partially aggregated map-side, so a professional host with
+    a large share of the listings is folded before the shuffle. The total used
+    for the share is one scalar aggregate, not a window over all hosts.
+    """
+    hosted = enriched.filter(F.col("host_id").isNotNull())
+    total = hosted.count()
+    per_host = hosted.groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("neighbourhood").alias("neighbourhoods"),
+        F.avg("listing_price").alias("avg_price"),
+        F.sum("estimated_revenue").alias("estimated_revenue"),
+    )
+    return per_host.select(
+        "host_id",
+        "listings",
+        "neighbourhoods",
+        "avg_price",
+        "estimated_revenue",
+        (F.col("listings") / F.lit(float(total or 1))).alias("listing_share"),
+    ).orderBy(F.desc("listings"), F.asc("host_id"))
+
+
+HOST_PORTFOLIO_SQL = f"""{STAR_CTES},
+hosted AS (SELECT * FROM enriched_listings WHERE host_id IS NOT NULL)
+SELECT host_id, CAST(count(*) AS BIGINT) AS listings, CAST(count(DISTINCT neighbourhood) AS BIGINT) AS neighbourhoods,
+       avg(listing_price) AS avg_price, sum(estimated_revenue) AS estimated_revenue,
+       count(*) / (SELECT count(*) FROM hosted) AS listing_share
+FROM hosted GROUP BY host_id ORDER BY listings DESC, host_id ASC
+"""

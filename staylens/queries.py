@@ -489,3 +489,8 @@ def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def rescraped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing ids scraped on more than one day, with their distinct prices."""
     return quality.rescraped_listings(RawTables(spark, source_dir).listings())
+
+
+def host_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings, neighbourhoods, mean price, revenue and listing share per host, largest first."""
+    return quality.host_portfolio(Inputs(spark, source_dir).enriched())

@@ -7,13 +7,14 @@ from tests.frames import assert_same_rows
 CASES = [
     ("calendar_coverage", q.calendar_coverage, quality.CALENDAR_COVERAGE_SQL),
     ("rescraped_listings", q.rescraped_listings, quality.RESCRAPED_LISTINGS_SQL),
+    ("host_portfolio", q.host_portfolio, quality.HOST_PORTFOLIO_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, dataset, name, query, sql):
     folder, con = dataset
-    assert_same_rows(query(spark, folder).toPandas(), con.sql(sql).df())
+    assert_same_rows(query(spark, folder).toPandas(), con.sql(sql).df(), ordered=name == "host_portfolio")
 
 
 def test_coverage_flags_unknown_and_missing_calendars(spark, dataset):
