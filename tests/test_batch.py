@@ -65,3 +65,32 @@ def test_store_refuses_to_drop_tables_it_did_not_write(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with pytest.raises(ValueError):
         store.drop("dim_listings")
+
+
+def test_rebuild_after_a_stop_mid_build(spark, tmp_path, monkeypatch):
+    import os
+
+    from staylens.sources.raw import RawTables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = RawTables(spark, folder)
+    clean_store = TableStore(spark, str(tmp_path / "clean"))
+    expected = {r["table_name"]: r["row_count"] for r in batch.run_full_rebuild(raw, clean_store).collect()}
+
+    store = TableStore(spark, str(tmp_path / "stopped"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped after the aggregates were written")
+
+    monkeypatch.setattr(batch.star, "enrich_listings", stop)
+    with pytest.raises(RuntimeError):
+        batch.run_full_rebuild(raw, store)
+    assert TableStore(spark, store.root).exists(batch.LISTING_AGGREGATES)
+    monkeypatch.undo()
+
+    restarted = TableStore(spark, store.root)
+    got = {r["table_name"]: r["row_count"] for r in batch.run_full_rebuild(raw, restarted).collect()}
+    assert got == expected
+    assert not restarted.exists(batch.LISTING_AGGREGATES)
+    again = {r["table_name"]: r["row_count"] for r in batch.run_full_rebuild(raw, TableStore(spark, store.root)).collect()}
+    assert again == expected
