@@ -89,3 +89,25 @@ def test_stream_queries_equal_batch_results(spark, dataset):
         q.calendar_stream_daily_price(spark, folder).toPandas(), con.sql(market.DAILY_AVG_PRICE_SQL).df(),
         ordered=True,
     )
+
+
+def test_scoring_stream_equals_batch_scoring(spark, tmp_path):
+    from staylens.operators import pricing
+    from staylens.streaming import scoring as ss
+
+    folder = data_dir("odd")
+    rows = pricing.training_frame(q.price_features(spark, folder))
+    model = pricing.fit_price_model(rows, trees=5)
+    requests = pq.read_table(os.path.join(folder, "scoring_requests.parquet"))
+    landing = tmp_path / "requests"
+    landing.mkdir()
+    half = requests.num_rows // 2
+    pq.write_table(requests.slice(0, half), str(landing / "part-0.parquet"))
+    sink, cp = str(tmp_path / "scored"), str(tmp_path / "cp")
+    source = ss.requests_source(spark, str(landing), max_files_per_trigger=1)
+    ss.start_scoring_stream(model, source, sink, cp).awaitTermination()
+    pq.write_table(requests.slice(half), str(landing / "part-1.parquet"))
+    source = ss.requests_source(spark, str(landing), max_files_per_trigger=1)
+    ss.start_scoring_stream(model, source, sink, cp).awaitTermination()
+    expected = pricing.score_requests(model, spark.read.parquet(str(landing)))
+    assert_same_rows(spark.read.parquet(sink).toPandas(), expected.toPandas())
