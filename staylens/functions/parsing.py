@@ -47,9 +47,14 @@ def parse_percent(text: Column | str) -> Column:
 
 
 def parse_ymd_date(text: Column | str) -> Column:
-    """Date from 'yyyy-M-d' text; other layouts and impossible dates give NULL."""
+    """Date from 'yyyy-M-d' text; other layouts and impossible dates give NULL.
+
+    The pattern check admits only year-month-day digits, so Spark's own
+    string-to-date cast (which would also take '2020' or a trailing time) sees
+    nothing else; it is a plain parser, much cheaper per row than a formatter.
+    """
     c = _col(text)
-    return F.when(c.rlike(YMD_TEXT), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(YMD_TEXT), c.try_cast("date"))
 
 
 def availability_flag(text: Column | str) -> Column:
