@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import quality_rules, sharding, url_filter
+from staylens.llm import decontamination, language_id, quality_rules, sharding, toxicity, url_filter
+from staylens.llm.bpe import BPEColumns
+from staylens.llm.splits import held_out
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -29,3 +33,48 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and items that each document shares with the benchmark."""
+    hits = decontamination.benchmark_hits(F.col("text"), _table(spark, sf_dir, "benchmark"))
+    found = _table(spark, sf_dir, "documents").select("doc_id", hits.alias("found")).select("doc_id", "found.*")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    tokenizer: a byte-level BPE file; by default the one in the folder TOKENIZER_DIR.
+    """
+    bpe = BPEColumns(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document by code length, with the documents that no model learnt from marked."""
+    docs = _table(spark, sf_dir, "documents")
+    found = language_id.identify(F.col("text"), language_id.fit(docs), spark)
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found"))
+    return scored.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document; a score of 0.3 or more counts as toxic."""
+    docs = _table(spark, sf_dir, "documents")
+    score = toxicity.toxicity(F.col("text"), toxicity.fit(docs, _table(spark, sf_dir, "labels")), spark)
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 # Space and the characters from tab to carriage return.
@@ -48,21 +50,22 @@ def count_by_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return running[offsets[1:]] - running[offsets[:-1]]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Byte starts and ends of words, and the word offsets of each text.
-
-    A word is a longest run of bytes that are not separators and lie in one text.
-    """
-    inside = ~separator[data]
-    edge = np.zeros(len(data) + 1, dtype=bool)
+def runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of set flags in one text, and the run offsets of each text."""
+    edge = np.zeros(len(flags) + 1, dtype=bool)
     edge[offsets] = True
-    previous = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    following = np.concatenate([inside[1:], [False]]) if len(data) else inside
-    starts = np.flatnonzero(inside & (~previous | edge[:-1]))
-    ends = np.flatnonzero(inside & (~following | edge[1:])) + 1
+    before = np.append(False, flags)
+    after = np.append(flags, False)
+    starts = np.flatnonzero(flags & (edge[:-1] | ~before[:-1]))
+    ends = np.flatnonzero(flags & (edge[1:] | ~after[1:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of words (runs of bytes that are not separators), and the word offsets of each text."""
+    return runs(~separator[data], offsets)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over a 64-bit word; x is overwritten."""
     x ^= x >> np.uint64(32)
@@ -111,7 +114,18 @@ def covered(starts: np.ndarray, width: int | np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the longest runs of set flags."""
-    steps = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
-    return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+def _cut(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    kept = []
+    for data, first, last in zip(text.cast(pa.binary()).to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        if data is not None and first:
+            data = b"".join(data[a:b] for a, b in zip([0, *last], [*first, len(data)]))
+        kept.append(data)
+    return pa.array(kept, pa.binary())
+
+
+def cut_spans(text: Column, starts: Column, ends: Column) -> Column:
+    """The UTF-8 bytes of a text (binary) without the byte spans, which are in order and do not overlap.
+
+    Null stays null; null or empty span lists remove nothing.
+    """
+    return F.arrow_udf(_cut, "binary").asNondeterministic()(text, starts, ends)
