@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 
 from staylens.llm.texts import text_blocks, text_bytes
 
-# Words a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Words a worker remembers (about 100 MB); beyond that it starts afresh.
+REMEMBERED_WORDS = 500_000
+# Longer words keep their merges in a heap.
+SHORT_WORD = 60
+BLOCK_BYTES = 1 << 20
 
 # Unicode white space, which differs from what Python's \s takes.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -64,8 +68,9 @@ class ByteBPE:
         self.single = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
 
         pairs = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
-        self.merges = {(a, b): (rank, c) for rank, (a, b, c) in enumerate(pairs.tolist())}
         keys = pairs[:, 0] * self.size + pairs[:, 1]
+        self.ranks = {key: rank for rank, key in enumerate(keys.tolist())}
+        self.joined = pairs[:, 2].tolist()
         self._by_key = np.argsort(keys)
         self._keys = keys[self._by_key]
         # The merge that makes a token, and its two parts; single bytes are there from the start.
@@ -85,7 +90,8 @@ class ByteBPE:
             lengths.setdefault(token[:3], {1, 2}).add(len(token))
         self.lengths = {start: sorted(sizes, reverse=True) for start, sizes in lengths.items()}
         self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Token ids as 32-bit numbers, by word or by words without white space between them.
+        self.words: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.size + right
@@ -130,23 +136,39 @@ class ByteBPE:
 
     def merge(self, word: bytes) -> list[int]:
         """The encoding by merges in order of rank, then from left to right."""
+        if len(word) > SHORT_WORD:
+            return self._merge_long(word)
+        tokens, size, find = [self.single[b] for b in word], self.size, self.ranks.get
+        ranks = [find(a * size + b, _NEVER) for a, b in zip(tokens, tokens[1:])]
+        while ranks and (rank := min(ranks)) < _NEVER:
+            k = ranks.index(rank)
+            tokens[k] = self.joined[rank]
+            del tokens[k + 1], ranks[k]
+            if k:
+                ranks[k - 1] = find(tokens[k - 1] * size + tokens[k], _NEVER)
+            if k < len(ranks):
+                ranks[k] = find(tokens[k] * size + tokens[k + 1], _NEVER)
+        return tokens
+
+    def _merge_long(self, word: bytes) -> list[int]:
         tokens = [self.single[b] for b in word]
-        after = list(range(1, len(word) + 1))
-        before = list(range(-1, len(word) - 1))
-        heap: list[tuple[int, ...]] = []
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        heap: list[tuple[int, int, int]] = []
 
         def offer(k: int) -> None:
-            if k >= 0 and after[k] < len(word) and (m := self.merges.get((tokens[k], tokens[after[k]]))):
-                heapq.heappush(heap, (m[0], k, m[1], tokens[k], tokens[after[k]]))
+            if k >= 0 and after[k] < len(word):
+                key = tokens[k] * self.size + tokens[after[k]]
+                if key in self.ranks:
+                    heapq.heappush(heap, (self.ranks[key], k, key))
 
         for k in range(len(word) - 1):
             offer(k)
         while heap:
-            _, k, joined, left, right = heapq.heappop(heap)
+            rank, k, key = heapq.heappop(heap)
             gone = after[k]
-            if gone >= len(word) or tokens[k] != left or tokens[gone] != right:
+            if tokens[k] < 0 or gone >= len(word) or tokens[k] * self.size + tokens[gone] != key:
                 continue
-            tokens[k], tokens[gone], after[k] = joined, -1, after[gone]
+            tokens[k], tokens[gone], after[k] = self.joined[rank], -1, after[gone]
             if after[k] < len(word):
                 before[after[k]] = k
             offer(before[k])
@@ -154,37 +176,41 @@ class ByteBPE:
         return [t for t in tokens if t >= 0]
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode chunks between white space and remember them."""
-        words = {c: [w.encode() for w in _WORD.findall(c)] for c in chunks}
-        new = list({w for parts in words.values() for w in parts})
-        cuts = [self.propose(w) for w in new]
+        """Encode runs without white space (and one space before them) and remember them."""
+        letters = lambda c: c[1:].isalpha() and (c[0] == " " or c[0].isalpha())
+        split = {c: [c] if letters(c) else _WORD.findall(c) for c in chunks}
+        new = [w for w in set(chain.from_iterable(split.values())) if w not in self.words]
+        cuts = [self.propose(w.encode()) for w in new]
         sizes = np.array([len(c) for c in cuts], np.int64)
         flat = np.fromiter(chain.from_iterable(cuts), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(new)), sizes)
         border = np.flatnonzero(owner[1:] == owner[:-1])
-        wrong = set(owner[border[~self.apart(flat[border], flat[border + 1])]].tolist())
-        found = {w: self.merge(w) if k in wrong else cut for k, (w, cut) in enumerate(zip(new, cuts))}
-        for chunk, parts in words.items():
-            self.words[chunk] = tuple(chain.from_iterable(found[p] for p in parts))
+        for k in set(owner[border[~self.apart(flat[border], flat[border + 1])]].tolist()):
+            cuts[k] = self.merge(new[k].encode())
+        self.words.update((w, array("i", cut).tobytes()) for w, cut in zip(new, cuts))
+        self.words.update((c, b"".join([self.words[p] for p in parts])) for c, parts in split.items() if len(parts) > 1)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; special tokens spelt out in a text count as such."""
-        parts = []
-        for text in texts:
-            if self.special and self._special.search(text):
-                cut, names = self._special.split(text), self._special.findall(text)
-                parts.append([y for x, name in zip(cut, [*names, None]) for y in (*_CHUNK.findall(x), *([(name,)] if name else []))])
-            else:
-                parts.append(_CHUNK.findall(text))
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        for name, i in self.special.items():
-            self.words[(name,)] = (i,)
-        self.learn(set(chain.from_iterable(parts)) - self.words.keys())
-        return [list(chain.from_iterable(map(self.words.__getitem__, p))) for p in parts]
+        found = [self._special.findall(text) for text in texts]
+        parts = [_CHUNK.findall(text) if not f else [_CHUNK.findall(x) for x in self._special.split(text)] for text, f in zip(texts, found)]
+        plain = (p if f else [p] for p, f in zip(parts, found))
+        self.learn({c for c in set(chain.from_iterable(chain.from_iterable(plain))) if c not in self.words})
+        spell = lambda chunks: b"".join([self.words[c] for c in chunks])
+        ids = []
+        for p, names in zip(parts, found):
+            if names:
+                codes = [array("i", [self.special[n]]).tobytes() for n in names]
+                data = b"".join(spell(chunks) + code for chunks, code in zip(p, [*codes, b""]))
+            else:
+                data = spell(p)
+            ids.append(np.frombuffer(data, np.int32))
+        return ids
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join([self.spelling[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -202,10 +228,10 @@ class BPEColumns:
 
         def encode(column: pa.Array) -> pa.Array:
             bpe, sizes, flat = load(spec.value), [0], [np.zeros(0, np.int32)]
-            for data, offsets in text_blocks(column):
-                for ids in bpe.encode([t.decode() for t in text_bytes(data, offsets)]):
-                    sizes.append(len(ids))
-                    flat.append(np.array(ids, np.int32))
+            for data, offsets in text_blocks(column, BLOCK_BYTES):
+                ids = bpe.encode([t.decode() for t in text_bytes(data, offsets)])
+                sizes += map(len, ids)
+                flat.append(np.concatenate(ids))
             return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(flat)))
 
         def decode(column: pa.Array) -> pa.Array:

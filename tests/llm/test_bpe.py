@@ -19,13 +19,13 @@ PIECES = [*"aab lls'  \n\t\x1c\x85\xa0​éß漢字🙂013½²,.!<|>AZ_-\r\x00",
 def texts():
     random.seed(3)
     made = ["".join(random.choices(PIECES, k=random.randint(0, 50))) for _ in range(3000)]
-    return [*made, "", "a" * 9000, "ab" * 3000, "word " * 5000, " <|endoftext|> "]
+    return [*made, "", "a" * 9000, "thereinaousing" * 30, "ab" * 3000, "word " * 5000, " <|endoftext|> "]
 
 
 def test_equal_to_the_library(texts):
     library, own = Tokenizer.from_file(PATH), ByteBPE(open(PATH, encoding="utf-8").read())
     ids = own.encode(texts)
-    assert ids == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [i.tolist() for i in ids] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert [own.decode(i) for i in ids] == texts
 
 
