@@ -84,10 +84,10 @@ class ByteBPE:
             stable[c] &= stable[a] & stable[b]
         # Tokens that encode to themselves; only these are proposed.
         self.known = {self.spelling[i]: i for i in vocab.values() if stable[i]}
-        # Lengths of the tokens that start with the same three bytes, longest first.
+        # Lengths of the tokens that start with the same four bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in self.known:
-            lengths.setdefault(token[:3], {1, 2}).add(len(token))
+            lengths.setdefault(token[:4], {1, 2, 3}).add(len(token))
         self.lengths = {start: sorted(sizes, reverse=True) for start, sizes in lengths.items()}
         self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         # Token ids as 32-bit numbers, by word or by words without white space between them.
@@ -126,12 +126,11 @@ class ByteBPE:
         """The longest token at each place, from left to right."""
         found, at = [], 0
         while at < len(word):
-            for size in self.lengths.get(word[at : at + 3], (2, 1)):
-                token = self.known.get(word[at : at + size])
-                if token is not None:
+            for size in self.lengths.get(word[at : at + 4], (3, 2, 1)):
+                if at + size <= len(word) and (token := self.known.get(word[at : at + size])) is not None:
                     break
             found.append(token)
-            at += len(self.spelling[token])
+            at += size
         return found
 
     def merge(self, word: bytes) -> list[int]:

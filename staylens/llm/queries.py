@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, language_id, quality_rules, sharding, toxicity, url_filter
+from staylens.llm import decontamination, language_id, quality_rules, sharding, simhash, toxicity, url_filter
 from staylens.llm.bpe import BPEColumns
 from staylens.llm.splits import held_out
 
@@ -78,3 +78,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     score = toxicity.toxicity(F.col("text"), toxicity.fit(docs, _table(spark, sf_dir, "labels")), spark)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    return simhash.near_duplicates(_table(spark, sf_dir, "documents"))
