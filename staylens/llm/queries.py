@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, language_id, quality_rules, sharding, simhash, toxicity, url_filter
+from staylens.llm import (
+    decontamination,
+    language_id,
+    quality_rules,
+    sharding,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 from staylens.llm.bpe import BPEColumns
 from staylens.llm.splits import held_out
 
@@ -83,3 +93,15 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return simhash.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def repeated_word_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without 20-word passages that start earlier."""
+    left = substring_dedup.repeated_passages(_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte passages that start earlier."""
+    left = suffix_dedup.repeated_passages(_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

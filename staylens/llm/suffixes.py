@@ -37,3 +37,28 @@ def suffix_array(codes: np.ndarray, depth: int | None = None) -> tuple[np.ndarra
         rank[at] = head[tied]
         step *= 2
     return order, rank
+
+
+def common_prefixes(codes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each place in a suffix order, how many codes its suffix shares with the one before.
+
+    Kasai's observation: going one position on in the text, the common prefix loses at
+    most its first code. Where the neighbour in the order also moves on by one, it
+    loses exactly that; only at the other positions codes are compared.
+    """
+    n = len(codes)
+    neighbour = np.full(n, -1)
+    neighbour[order[1:]] = order[:-1]
+    fresh = np.flatnonzero((neighbour >= 0) & ~(np.append(False, neighbour[1:] == neighbour[:-1] + 1) & (np.append(-1, neighbour[:-1]) >= 0)))
+    length = np.zeros(n, np.int64)
+    live, shared = fresh, np.zeros(len(fresh), np.int64)
+    while len(live):
+        x, y = live + shared, neighbour[live] + shared
+        same = (np.maximum(x, y) < n) & (codes[np.minimum(x, n - 1)] == codes[np.minimum(y, n - 1)])
+        length[live[~same]] = shared[~same]
+        live, shared = live[same], shared[same] + 1
+    source = np.zeros(n, np.int64)
+    source[fresh] = fresh
+    source = np.maximum.accumulate(source)
+    length = np.where(neighbour >= 0, length[source] - (np.arange(n) - source), 0)
+    return length[order]
