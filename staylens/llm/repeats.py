@@ -7,8 +7,8 @@ smallest hash. Equal windows have equal anchors, and neighbouring windows mostly
 share one, so a text falls into pieces of windows with a common anchor.
 
 1. Anchors that occur once in the corpus are dropped; their windows are unique.
-2. The other pieces are cut out of the texts. Of pieces with equal content only the
-   first goes on; the windows of its copies all start earlier elsewhere.
+2. The other pieces are cut out of the texts. Of pieces with equal content only a
+   task's first goes on; the windows of its copies all start earlier elsewhere.
 3. Pieces meet in shards by their anchor. A matcher compares the windows within a
    shard and returns the spans that start earlier in another place.
 
@@ -19,13 +19,15 @@ and a smaller start; a null doc_id comes first.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
@@ -35,6 +37,8 @@ from staylens.llm.texts import WHITE, run_hashes, span_hashes, text_blocks, text
 SHARD_UNITS = 2_000_000
 BLOCK_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
+# Spark's setting that removes a query's shuffle files when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A piece's start and number of windows travel as start * _SPAN + windows.
 _SPAN = 1 << 16
 
@@ -91,8 +95,9 @@ def _find_pieces(windows: Windows) -> Callable:
     return find
 
 
-def _cut_pieces(windows: Windows) -> Callable:
+def _cut_pieces(windows: Windows, shards: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest: dict[bytes, tuple[int, int]] = {}
         for batch in batches:
             ids, copies = (batch[c].to_pylist() for c in ("id", "copy"))
             done = 0
@@ -103,11 +108,19 @@ def _cut_pieces(windows: Windows) -> Callable:
                     units = text.split() if windows.words else text
                     for piece in own:
                         start, count = divmod(piece["span"], _SPAN)
-                        content = units[start : start + count + windows.width - 1]
-                        rows.append((ids[k], copies[k], piece["anchor"], start, count, b" ".join(content) if windows.words else content))
+                        last = start + count + windows.width - 1
+                        content = b" ".join(units[start:last]) if windows.words else units[start:last]
+                        shard = piece["anchor"] % shards
+                        # A copy of an earlier piece of this task needs no more search; any shard can pass it on.
+                        digest = hashlib.blake2b(content, digest_size=16).digest()
+                        if earliest.setdefault(digest, (ids[k], start)) < (ids[k], start):
+                            shard, content = (ids[k] + start) % shards, None
+                        else:
+                            earliest[digest] = ids[k], start
+                        rows.append((ids[k], copies[k], start, last, shard, content))
                 if rows:
                     kinds = [pa.int64()] * 5 + [pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), kinds)], names=["id", "copy", "anchor", "start", "windows", "content"])
+                    yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), kinds)], names=["id", "copy", "first", "last", "shard", "content"])
                 done += len(offsets) - 1
 
     return cut
@@ -115,15 +128,27 @@ def _cut_pieces(windows: Windows) -> Callable:
 
 def _match(windows: Windows, matcher: Callable) -> Callable:
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["id", "start", "copy"], kind="stable").reset_index(drop=True)
-        piece, first, last = matcher(group["content"].tolist(), windows.width)
-        start = group["start"].to_numpy()[piece]
-        found = group[["id", "copy"]].iloc[piece].reset_index(drop=True)
-        return found.assign(first=start + first, last=start + last)
+        known = group["content"].isna()
+        new = group[~known].sort_values(["id", "first", "copy"], kind="stable").drop_duplicates(["id", "first", "copy"])
+        piece, first, last = matcher(new["content"].tolist(), windows.width)
+        start = new["first"].to_numpy()[piece]
+        found = new[["id", "copy"]].iloc[piece].assign(first=start + first, last=start + last)
+        return pd.concat([group.loc[known, ["id", "copy", "first", "last"]], found])
 
     return match
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside leave no shuffle files behind."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> DataFrame:
     """docs with their unit spans (first, last) that lie in windows starting earlier elsewhere.
 
@@ -136,32 +161,23 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> Data
     # The checksum tells different texts with the same doc_id apart.
     texts = docs.select(
         F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"),
-        F.pmod(F.xxhash64("text"), F.lit(1 << 24)).alias("copy"),
+        F.xxhash64("text").bitwiseAND(F.lit((1 << 24) - 1)).alias("copy"),
         "doc_id",
         "text",
     )
-    pieces = texts.select("id", "copy", "text").mapInArrow(_find_pieces(windows), "id long, copy long, anchor long, span long")
-    repeated = pieces.groupBy("anchor").count().filter("count > 1").select("anchor")
-    spans = pieces.join(repeated, "anchor").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "span")).alias("spans")).checkpoint()
+    with _shuffles_removed(docs.sparkSession):
+        pieces = texts.select("id", "copy", "text").mapInArrow(_find_pieces(windows), "id long, copy long, anchor long, span long")
+        repeated = pieces.groupBy("anchor").count().filter("count > 1").select("anchor")
+        spans = pieces.join(repeated, "anchor").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "span")).alias("spans")).checkpoint()
     units = spans.select(F.explode("spans").alias("s")).agg(F.sum(F.col("s.span") % _SPAN + windows.width)).first()[0] or 0
     shards = -(-units // SHARD_UNITS) or 1
 
     # All columns of texts go along, so that this join and the last one share one shuffle of the texts.
     cut = texts.join(spans, ["id", "copy"]).mapInArrow(
-        _cut_pieces(windows), "id long, copy long, anchor long, start long, windows long, content binary"
-    )
-    cut = cut.withColumns({"h1": F.xxhash64("content"), "h2": F.xxhash64(F.lit("again"), "content")})
-    place, alike = F.struct("id", "start", "copy"), ["anchor", "h1", "h2"]
-    first = cut.groupBy(alike).agg(F.min(place).alias("at"), F.first("content").alias("content"))
-    inside = (
-        first.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "at.*", "content")
-        .groupBy("shard").applyInPandas(_match(windows, matcher), "id long, copy long, first long, last long")
-    )
-    origin = cut.groupBy(alike).agg(F.min(place).alias("at"), F.count("*").alias("n")).filter("n > 1").select(*alike, F.col("at.id").alias("i"), F.col("at.start").alias("s"))
-    copied = cut.join(origin, alike).filter("id <> i or start <> s").select(
-        "id", "copy", F.col("start").alias("first"), (F.col("start") + F.col("windows") + windows.width - 1).alias("last")
+        _cut_pieces(windows, shards), "id long, copy long, first long, last long, shard long, content binary"
     )
-    found = inside.union(copied).groupBy("id", "copy").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    found = cut.groupBy("shard").applyInPandas(_match(windows, matcher), "id long, copy long, first long, last long")
+    found = found.groupBy("id", "copy").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     return texts.join(found, ["id", "copy"], "left").select("doc_id", "text", F.col("found").alias("spans"))
 
 
