@@ -150,11 +150,11 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> DataFrame:
-    """docs with their unit spans (first, last) that lie in windows starting earlier elsewhere.
+    """Texts with their unit spans (first, last) that lie in windows starting earlier elsewhere.
 
-    docs needs doc_id and text. Returns doc_id, text and spans, an array that is null
-    for texts without repeats; spans may overlap. One row per input row; equal rows
-    are one document. matcher(contents, width) gets the distinct pieces of a shard in
+    docs needs doc_id and text. Returns own, a struct of the other columns; text; and
+    spans, an array that is null for texts without repeats; spans may overlap. One row
+    per input row; equal rows are one document. matcher(contents, width) gets the distinct pieces of a shard in
     their order and returns (piece, first, last) of the repeated spans within pieces.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -162,7 +162,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> Data
     texts = docs.select(
         F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"),
         F.xxhash64("text").bitwiseAND(F.lit((1 << 24) - 1)).alias("copy"),
-        "doc_id",
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("own"),
         "text",
     )
     with _shuffles_removed(docs.sparkSession):
@@ -178,7 +178,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> Data
     )
     found = cut.groupBy("shard").applyInPandas(_match(windows, matcher), "id long, copy long, first long, last long")
     found = found.groupBy("id", "copy").agg(F.collect_list(F.struct("first", "last")).alias("found"))
-    return texts.join(found, ["id", "copy"], "left").select("doc_id", "text", F.col("found").alias("spans"))
+    return texts.join(found, ["id", "copy"], "left").select("own", "text", F.col("found").alias("spans"))
 
 
 _REMOVED = "struct<n_units:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"

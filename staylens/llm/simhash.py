@@ -210,3 +210,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
     named = member.join(smallest, "root").select("code", "component_id")
     return rows.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id.
+
+    Of rows with the same doc_id one stays. Rows without a doc_id cannot be told
+    apart and all stay.
+    """
+    leaders = near_duplicates(docs.select("doc_id", "text")).filter("doc_id = component_id").select("doc_id").distinct()
+    # The join has put equal ids together, so this needs no further shuffle.
+    kept = docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.filter("doc_id is null"))

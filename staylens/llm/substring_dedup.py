@@ -62,5 +62,5 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     in the same one, and is judged on the whole input. Null and empty texts have no
     words; equal rows are one document.
     """
-    found = repeated_spans(docs, PASSAGE, match_passages)
-    return found.select("doc_id", "text", without_spans(F.col("text"), F.col("spans"), words=True).alias("r")).select("doc_id", "text", "r.*")
+    found = repeated_spans(docs.select("doc_id", "text"), PASSAGE, match_passages)
+    return found.select("own.doc_id", "text", without_spans(F.col("text"), F.col("spans"), words=True).alias("r")).select("doc_id", "text", "r.*")

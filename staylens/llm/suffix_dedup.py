@@ -77,5 +77,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     whole input, not on what is left of it. Null and empty texts are empty; equal rows
     are one document.
     """
+    found = repeated_spans(docs.select("doc_id", "text"), PASSAGE, match_passages)
+    return found.select("own.doc_id", "text", without_spans(F.col("text"), F.col("spans"), words=False).alias("r")).select("doc_id", "text", "r.*")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """The documents without 100-byte passages that start earlier, with their own columns.
+
+    Other texts stay as they are. A character that a passage's end cuts through goes
+    too. Documents of which nothing is left are dropped. n_chars, where present, is
+    brought up to date.
+    """
     found = repeated_spans(docs, PASSAGE, match_passages)
-    return found.select("doc_id", "text", without_spans(F.col("text"), F.col("spans"), words=False).alias("r")).select("doc_id", "text", "r.*")
+    cut = found.withColumn("r", F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), words=False)))
+    rest = F.translate(F.make_valid_utf8(F.col("r.kept").cast("string")), "\ufffd", "")
+    changed = F.coalesce(F.col("r.n_removed") > 0, F.lit(False))
+    cut = cut.select("own.*", F.when(changed, rest).otherwise(F.col("text")).alias("text"), changed.alias("_changed"))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(F.col("_changed"), length).otherwise(F.col("n_chars")))
+    return cut.filter("not _changed or text <> ''").select(docs.columns)
