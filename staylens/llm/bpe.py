@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.texts import text_blocks, text_bytes
 
-# Words a worker remembers (about 100 MB); beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words a worker remembers (about 50 MB); beyond that it starts afresh.
+REMEMBERED_WORDS = 250_000
 # Longer words keep their merges in a heap.
 SHORT_WORD = 60
 BLOCK_BYTES = 1 << 20
@@ -208,8 +208,10 @@ class ByteBPE:
             ids.append(np.frombuffer(data, np.int32))
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
+
+def decode(ids: list[int], spelling: list[bytes]) -> str:
+    """The text that token ids stand for; spelling has each token's bytes."""
+    return b"".join(map(spelling.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -223,9 +225,10 @@ class BPEColumns:
     def __init__(self, spark: SparkSession, path: str):
         """path: a byte-level BPE file (JSON) that the driver can read."""
         with open(path, encoding="utf-8") as file:
-            spec = spark.sparkContext.broadcast(file.read())
+            text = file.read()
+        spec, spelling = map(spark.sparkContext.broadcast, (text, ByteBPE(text).spelling))
 
-        def encode(column: pa.Array) -> pa.Array:
+        def encode_column(column: pa.Array) -> pa.Array:
             bpe, sizes, flat = load(spec.value), [0], [np.zeros(0, np.int32)]
             for data, offsets in text_blocks(column, BLOCK_BYTES):
                 ids = bpe.encode([t.decode() for t in text_bytes(data, offsets)])
@@ -233,14 +236,14 @@ class BPEColumns:
                 flat.append(np.concatenate(ids))
             return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(flat)))
 
-        def decode(column: pa.Array) -> pa.Array:
-            bpe, ids, at = load(spec.value), column.values.to_numpy(), column.offsets.to_numpy()
+        def decode_column(column: pa.Array) -> pa.Array:
+            ids, at = column.values.to_numpy(), column.offsets.to_numpy()
             spans = zip(at[:-1], at[1:], column.is_valid().to_pylist())
-            return pa.array([bpe.decode(ids[a:b].tolist()) if there else None for a, b, there in spans], pa.string())
+            return pa.array([decode(ids[a:b].tolist(), spelling.value) if there else None for a, b, there in spans], pa.string())
 
         # Marked as non-deterministic so that Spark runs each once for all uses of its result.
-        self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
-        self._decode = F.arrow_udf(decode, "string").asNondeterministic()
+        self._encode = F.arrow_udf(encode_column, "array<int>").asNondeterministic()
+        self._decode = F.arrow_udf(decode_column, "string").asNondeterministic()
 
     def encode(self, text: Column) -> Column:
         """Token ids of each whole text; none for a null or empty one."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staylens.llm.bpe import BPEColumns, ByteBPE
+from staylens.llm.bpe import BPEColumns, ByteBPE, decode
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts of awkward characters, long runs and spelt-out special tokens.
@@ -26,7 +26,7 @@ def test_equal_to_the_library(texts):
     library, own = Tokenizer.from_file(PATH), ByteBPE(open(PATH, encoding="utf-8").read())
     ids = own.encode(texts)
     assert [i.tolist() for i in ids] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert [own.decode(i) for i in ids] == texts
+    assert [decode(i.tolist(), own.spelling) for i in ids] == texts
 
 
 def test_failing_cuts_are_the_ones_that_merging_changes():
