@@ -14,7 +14,8 @@ share one, so a text falls into pieces of windows with a common anchor.
 
 Hashes only decide where pieces meet and which pieces are copies (128 bits); windows
 are compared by their content. "Earlier" means a smaller doc_id, or the same doc_id
-and a smaller start; a null doc_id comes first.
+and a smaller start; a null doc_id comes first. Of different texts with one doc_id, one
+counts as the earlier where they share a passage at the same start.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from staylens.config import ensure_checkpoint_dir
 from staylens.llm.texts import WHITE, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
 
 # Units in a shard, on average.
-SHARD_UNITS = 2_000_000
+SHARD_UNITS = 1_000_000
 BLOCK_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
 # Spark's setting that removes a query's shuffle files when it ends.
@@ -130,10 +131,13 @@ def _match(windows: Windows, matcher: Callable) -> Callable:
     def match(group: pd.DataFrame) -> pd.DataFrame:
         known = group["content"].isna()
         new = group[~known].sort_values(["id", "first", "copy"], kind="stable").drop_duplicates(["id", "first", "copy"])
+        # Copies from different tasks: all but the first lie in windows that start earlier.
+        copied = new["content"].duplicated()
+        copies, new = new.loc[copied, ["id", "copy", "first", "last"]], new[~copied]
         piece, first, last = matcher(new["content"].tolist(), windows.width)
         start = new["first"].to_numpy()[piece]
         found = new[["id", "copy"]].iloc[piece].assign(first=start + first, last=start + last)
-        return pd.concat([group.loc[known, ["id", "copy", "first", "last"]], found])
+        return pd.concat([group.loc[known, ["id", "copy", "first", "last"]], copies, found])
 
     return match
 
