@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# The end anchor is strict: '$' would also match before a final line break.
+YMD_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 _MAX_FINITE = sys.float_info.max
 

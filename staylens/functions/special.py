@@ -89,34 +89,34 @@ def t_quantile(prob: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
+def skewness_score(n: float, skew: float) -> float:
+    """Normal score of a sample skewness under normality (D'Agostino 1970, Johnson S_U fit)."""
+    spread = 6.0 * (n - 2) / ((n + 1) * (n + 3))
+    fourth = 3.0 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    omega_squared = math.sqrt(2 * fourth - 2) - 1
+    scale = math.sqrt(2 / (omega_squared - 1))
+    return math.asinh(skew / math.sqrt(spread) / scale) / math.sqrt(math.log(omega_squared) / 2)
+
+
+def kurtosis_score(n: float, kurtosis: float) -> float | None:
+    """Normal score of a sample kurtosis under normality (Anscombe and Glynn 1983)."""
+    mean = 3 * (n - 1) / (n + 1)
+    spread = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    third = 6.0 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third**2))
+    ratio = 1 + (kurtosis - mean) / math.sqrt(spread) * math.sqrt(2 / (freedom - 4))
+    if ratio == 0:
+        return None
+    share = 2 / (9 * freedom)
+    return (1 - share - math.cbrt((1 - 2 / freedom) / ratio)) / math.sqrt(share)
+
+
 def dagostino_pearson(n: float, skew: float, kurtosis: float) -> float | None:
-    """D'Agostino-Pearson K^2 from the biased sample skewness and (non-excess) kurtosis.
+    """K^2, the sum of the squared scores of biased sample skewness and (non-excess) kurtosis.
 
-    K^2 is the sum of the squared normal scores of the skewness test
-    (D'Agostino 1970) and of the kurtosis test (Anscombe and Glynn 1983).
+    None for fewer than 8 values or undefined moments.
     """
     if n is None or n < 8 or skew is None or kurtosis is None:
         return None
-    # Skewness score.
-    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = y if y != 0 else 1.0
-    z_skew = delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
-    # Kurtosis score.
-    expected = 3.0 * (n - 1) / (n + 1)
-    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurtosis - expected) / math.sqrt(variance)
-    sqrt_beta1 = (
-        6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    )
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1.0 + 4.0 / sqrt_beta1**2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
-        return None
-    term2 = math.copysign(1.0, denom) * ((1.0 - 2.0 / a) / abs(denom)) ** (1.0 / 3.0)
-    z_kurt = (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
-    return z_skew * z_skew + z_kurt * z_kurt
+    tails = kurtosis_score(n, kurtosis)
+    return None if tails is None else skewness_score(n, skew) ** 2 + tails**2

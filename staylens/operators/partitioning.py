@@ -11,16 +11,15 @@ ROWS_PER_PARTITION = 100_000
 
 
 def cached_for_iteration(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """df cached in about rows / rows_per_partition partitions, at most one per core.
+    """df cached in about rows / rows_per_partition partitions.
 
     Each boosting round or Lloyd iteration is a Spark job over every
     partition, so tiny partitions cost scheduling time on every pass, while
     large inputs still spread over the whole cluster.
     """
-    spark = df.sparkSession
     staged = df.cache()
     rows = staged.count()
-    target = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_partition)))
+    target = max(1, math.ceil(rows / rows_per_partition))
     current = staged.rdd.getNumPartitions()
     if target == current:
         return staged

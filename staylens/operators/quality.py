@@ -98,11 +98,22 @@ RESCRAPED_LISTINGS_SQL = _rescraped_sql()
 def host_portfolio(enriched: DataFrame) -> DataFrame:
     """Per host: listings, neighbourhoods, mean price, revenue, and share of all listings.
 
+    A listing landed n times has n rows, each with n times its revenue; it is folded
+    to one row with its own revenue first.
+
     The grouping is partially aggregated map-side, so a professional host with
     a large share of the listings is folded before the shuffle. The total used
     for the share is one scalar aggregate, not a window over all hosts.
     """
-    hosted = enriched.filter(F.col("host_id").isNotNull())
+    hosted = (
+        enriched.filter(F.col("host_id").isNotNull())
+        .groupBy("host_id", "listing_id")
+        .agg(
+            F.min("neighbourhood").alias("neighbourhood"),
+            F.avg("listing_price").alias("listing_price"),
+            (F.avg("estimated_revenue") / F.count(F.lit(1))).alias("estimated_revenue"),
+        )
+    )
     total = hosted.count()
     per_host = hosted.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -121,7 +132,10 @@ def host_portfolio(enriched: DataFrame) -> DataFrame:
 
 
 HOST_PORTFOLIO_SQL = f"""{STAR_CTES},
-hosted AS (SELECT * FROM enriched_listings WHERE host_id IS NOT NULL)
+hosted AS (
+  SELECT host_id, listing_id, min(neighbourhood) AS neighbourhood, avg(listing_price) AS listing_price,
+         avg(estimated_revenue) / count(*) AS estimated_revenue
+  FROM enriched_listings WHERE host_id IS NOT NULL GROUP BY host_id, listing_id)
 SELECT host_id, CAST(count(*) AS BIGINT) AS listings, CAST(count(DISTINCT neighbourhood) AS BIGINT) AS neighbourhoods,
        avg(listing_price) AS avg_price, sum(estimated_revenue) AS estimated_revenue,
        count(*) / (SELECT count(*) FROM hosted) AS listing_share

@@ -16,6 +16,8 @@ CLUSTER_INPUTS = ("price", "accommodates", "occupancy_rate", "estimated_revenue"
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_INPUTS)
 CLUSTERS = 3
 STARTS = 10
+# A run that needs this many has not settled, which is an error.
+MAX_ITERATIONS = 300
 SEED = 42
 
 # Segment names, by ascending mean price of the cluster.
@@ -63,7 +65,10 @@ def fit_kmeans(
     data = cached_for_iteration(_assembled(points).select("features"))
 
     def run(i: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + i, maxIter=300, tol=1e-12, featuresCol="features").fit(data)
+        model = KMeans(k=k, seed=seed + i, maxIter=MAX_ITERATIONS, tol=1e-12, featuresCol="features").fit(data)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"k-means has not settled after {MAX_ITERATIONS} iterations")
+        return model
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism or min(starts, 8)) as pool:

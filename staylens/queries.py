@@ -18,7 +18,7 @@ from staylens.config import ensure_checkpoint_dir
 from staylens.operators import cleaning, distributions, inference, market, pricing, quality, segments, star
 from staylens.plans import batch, reports, training
 from staylens.sources.raw import RawTables
-from staylens.sources.store import TableStore
+from staylens.sources.store import TableStore, landed_files
 from staylens.streaming import calendar as calendar_stream
 from staylens.streaming import scoring as scoring_stream_jobs
 
@@ -416,7 +416,7 @@ def calendar_stream_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the landed calendar as a stream into a new cleaned-calendar sink."""
     store = TableStore.for_dataset(spark, source_dir)
     output, checkpoint = _stream_run(store, "calendar_clean")
-    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    source = calendar_stream.calendar_source(spark, *landed_files(spark, source_dir, "listing_calendar"))
     calendar_stream.start_clean_stream(source, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
@@ -425,7 +425,7 @@ def calendar_stream_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the landed calendar as a stream joined to the stored listing dimension."""
     store, dim = _stored_dimension(spark, source_dir)
     output, checkpoint = _stream_run(store, "fact_calendar")
-    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    source = calendar_stream.calendar_source(spark, *landed_files(spark, source_dir, "listing_calendar"))
     calendar_stream.start_fact_stream(source, dim, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
@@ -434,7 +434,7 @@ def calendar_stream_listing_occupancy(spark: SparkSession, source_dir: str) -> D
     """Replay the landed calendar as a stream keeping per-listing occupancy and revenue current."""
     store, dim = _stored_dimension(spark, source_dir)
     output, checkpoint = _stream_run(store, "listing_occupancy")
-    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    source = calendar_stream.calendar_source(spark, *landed_files(spark, source_dir, "listing_calendar"))
     calendar_stream.start_listing_occupancy_stream(source, dim, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
@@ -443,7 +443,7 @@ def calendar_stream_daily_price(spark: SparkSession, source_dir: str) -> DataFra
     """Replay the landed calendar as a stream keeping the nightly mean price current."""
     store, dim = _stored_dimension(spark, source_dir)
     output, checkpoint = _stream_run(store, "daily_price")
-    source = calendar_stream.calendar_source(spark, source_dir, file_glob="listing_calendar.parquet")
+    source = calendar_stream.calendar_source(spark, *landed_files(spark, source_dir, "listing_calendar"))
     calendar_stream.start_daily_price_stream(source, dim, output, checkpoint).awaitTermination()
     return spark.read.parquet(output).orderBy(F.asc_nulls_last("date"))
 
@@ -454,7 +454,7 @@ def scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     training.publish_price_model(pricing.training_frame(_model_rows(spark, source_dir)), store)
     model = training.load_published_model(store)
     output, checkpoint = _stream_run(store, "scoring")
-    source = scoring_stream_jobs.requests_source(spark, source_dir, file_glob="scoring_requests.parquet")
+    source = scoring_stream_jobs.requests_source(spark, *landed_files(spark, source_dir, "scoring_requests"))
     scoring_stream_jobs.start_scoring_stream(model, source, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 

@@ -1,12 +1,13 @@
 """Stored Parquet tables under one shared folder.
 
-Each table is a Parquet directory written with Spark's overwrite mode, so a
-rebuild replaces the earlier table instead of appending to it, and a job
-restarted after a failure simply writes it again.
+Each table is a Parquet directory. A rebuild replaces the earlier table once its
+rows are computed, and a job restarted after a failure simply writes it again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import dataset_tag, storage_root
@@ -29,12 +30,24 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table `name` with the rows of df and return a reader of the stored table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._written.add(name)
+        """Replace table `name` with the rows of df and return a reader of the stored table.
+
+        Where the table exists already, the rows are first computed into a table beside
+        it, so a job that fails leaves the earlier table as it was.
+        """
+
+        def put(rows: DataFrame, to: str) -> None:
+            writer = rows.write.mode("overwrite")
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.path(to))
+            self._written.add(to)
+
+        if self.exists(name):
+            aside = f"{name}.next-{uuid.uuid4().hex}"
+            put(df, aside)
+            put(self.read(aside), name)
+            self.drop(aside)
+        else:
+            put(df, name)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -60,6 +73,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def landed_files(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """(folder, file pattern) of a landed table, which is one file or a folder of part files."""
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    fs, jpath = _hadoop_fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(jpath).isDirectory() else (source_dir, f"{table}.parquet")
+
+
 def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

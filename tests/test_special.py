@@ -51,3 +51,8 @@ def test_omnibus_separates_normal_from_skewed():
 
     assert k2(rng.normal(size=5000)) < 15
     assert k2(rng.lognormal(size=5000)) > 1000
+
+
+def test_omnibus_is_continuous_at_zero_skew():
+    at, near = (dagostino_pearson(1000, skew, 2.994) for skew in (0.0, 1e-9))
+    assert abs(at - near) < 1e-9 and at < 0.01
