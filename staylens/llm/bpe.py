@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.texts import text_blocks, text_bytes
 
-# Words a worker remembers (about 50 MB); beyond that it starts afresh.
-REMEMBERED_WORDS = 250_000
+# Words a worker remembers (about 30 MB); beyond that it starts afresh.
+REMEMBERED_WORDS = 150_000
 # Longer words keep their merges in a heap.
 SHORT_WORD = 60
 BLOCK_BYTES = 1 << 20
