@@ -42,12 +42,6 @@ def build_session(master: str | None = None, app_name: str = "staylens", **conf:
     return builder.getOrCreate()
 
 
-def apply_session_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL options staylens relies on, on an existing session."""
-    for key, value in SESSION_SETTINGS.items():
-        spark.conf.set(key, value)
-
-
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables: spark.staylens.store, else spark.checkpoint.dir.
 

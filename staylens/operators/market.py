@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.rounding import round_half_up
@@ -43,15 +43,41 @@ def approx_distinct_hosts(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     return enriched.agg(F.approx_count_distinct("host_id", rsd).alias("unique_hosts"))
 
 
-def market_overview(enriched: DataFrame) -> DataFrame:
-    """The dashboard headline row: market_kpis plus the distinct host count, in one pass."""
-    return enriched.agg(
+OVERVIEW_COLUMNS = ("total_listings", "unique_hosts", "avg_price", "avg_occupancy", "avg_revenue")
+
+
+def _headline_figures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_listings"),
         F.count_distinct("host_id").alias("unique_hosts"),
         round_half_up(F.avg("listing_price"), 2).alias("avg_price"),
         mean_percent_of_rates().alias("avg_occupancy"),
         round_half_up(F.avg("estimated_revenue"), 2).alias("avg_revenue"),
+    ]
+
+
+def market_overview(enriched: DataFrame) -> DataFrame:
+    """The dashboard headline row: market_kpis plus the distinct host count, in one pass."""
+    return enriched.agg(*_headline_figures())
+
+
+def market_drilldown(enriched: DataFrame) -> DataFrame:
+    """The headline figures of the market, each neighbourhood, each room type and each pair of them.
+
+    One pass over the listings with grouping sets; level names the set, so a listing
+    without a neighbourhood cannot be taken for a total.
+    """
+    place, room = F.col("neighbourhood"), F.col("room_type")
+    level = (
+        F.when(F.grouping_id() == 3, "market")
+        .when(F.grouping_id() == 2, "room_type")
+        .when(F.grouping_id() == 1, "neighbourhood")
+        .otherwise("neighbourhood_room_type")
     )
+    figures = enriched.groupingSets([[], [place], [room], [place, room]], place, room).agg(
+        level.alias("level"), *_headline_figures()
+    )
+    return figures.select("level", "neighbourhood", "room_type", *OVERVIEW_COLUMNS)
 
 
 def neighbourhood_ranking(enriched: DataFrame) -> DataFrame:
@@ -147,6 +173,15 @@ SELECT CAST(count(*) AS BIGINT) AS total_listings,
 FROM enriched_listings
 """
 
+MARKET_DRILLDOWN_SQL = f"""{STAR_CTES}
+SELECT CASE grouping(neighbourhood, room_type) WHEN 3 THEN 'market' WHEN 2 THEN 'room_type'
+            WHEN 1 THEN 'neighbourhood' ELSE 'neighbourhood_room_type' END AS level,
+       neighbourhood, room_type, count(*) AS total_listings, count(DISTINCT host_id) AS unique_hosts,
+       round(avg(listing_price) * 100) / 100 AS avg_price, {_MEAN_PERCENT_SQL} AS avg_occupancy,
+       round(avg(estimated_revenue) * 100) / 100 AS avg_revenue
+FROM enriched_listings GROUP BY CUBE (neighbourhood, room_type)
+"""
+
 NEIGHBOURHOOD_RANKING_SQL = f"""{STAR_CTES}
 SELECT neighbourhood, CAST(count(*) AS BIGINT) AS listing_count,
        round(avg(listing_price) * 100) / 100 AS avg_price,

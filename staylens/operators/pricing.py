@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -30,10 +30,10 @@ DEPTH = 6
 LEARNING_RATE = 0.3
 SEED = 42
 FOLDS = 5
-# Each tree node must hold at least this share of the training rows. MLlib has
-# no L2 penalty on leaf values; without a leaf-size floor, depth-6 trees at
-# rate 0.3 memorise noise and lose to a constant out of sample.
-MIN_LEAF_FRACTION = 0.05
+# Each tree node must hold at least this many training rows. MLlib has no L2
+# penalty on leaf values; without a leaf-size floor, depth-6 trees at rate 0.3
+# memorise noise. A row count, not a share, lets the trees gain detail with the data.
+MIN_LEAF_ROWS = 100
 
 # Input limits of a price request: whole numbers in these inclusive ranges.
 REQUEST_LIMITS = {"accommodates": (1, 16), "bedrooms": (1, 10), "beds": (1, 16)}
@@ -73,7 +73,7 @@ def price_model(
     depth: int = DEPTH,
     learning_rate: float = LEARNING_RATE,
     seed: int = SEED,
-    min_leaf_fraction: float = MIN_LEAF_FRACTION,
+    min_leaf_rows: int = MIN_LEAF_ROWS,
 ) -> Pipeline:
     """Unfitted pipeline: assemble FEATURES in order, boost squared-error trees on `label`."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error")
@@ -87,7 +87,7 @@ def price_model(
         stepSize=learning_rate / 2.0,
         seed=seed,
         maxBins=32,
-        minWeightFractionPerNode=min_leaf_fraction,
+        minInstancesPerNode=min_leaf_rows,
         cacheNodeIds=True,
         checkpointInterval=10,
     )
@@ -128,10 +128,27 @@ def feature_importance(spark, model: PipelineModel) -> DataFrame:
 
 
 CV_SCHEMA = StructType(
-    [StructField("fold", IntegerType()), StructField("n_val", LongType()), StructField("mae", DoubleType())]
+    [
+        StructField("fold", IntegerType()),
+        StructField("n_val", LongType()),
+        StructField("mae", DoubleType()),
+        StructField("rmse", DoubleType()),
+    ]
 )
 
 
+def _errors(predicted: Column) -> list[Column]:
+    """Mean absolute error and root mean squared error of a predicted price."""
+    miss = F.col("price") - predicted
+    return [F.avg(F.abs(miss)).alias("mae"), F.sqrt(F.avg(miss * miss)).alias("rmse")]
+
+
+def constant_errors(features: DataFrame) -> Row:
+    """Both errors of predicting exp(mean ln price) for every model row, the mark the model has to beat."""
+    constant = features.agg(F.exp(F.avg("label")).alias("price")).first()["price"]
+    return features.agg(*_errors(F.lit(constant))).first()
+
+
 def cross_validate(
     features: DataFrame,
     folds: int = FOLDS,
@@ -151,13 +168,10 @@ def cross_validate(
 
     def one_fold(k: int | None):
         if k is None:
-            return None, 0, None, fit_price_model(data, **params)
+            return None, None, fit_price_model(data, **params)
         model = fit_price_model(data.filter(F.col("fold") != k), **params)
         held_out = model.transform(data.filter(F.col("fold") == k))
-        row = held_out.agg(
-            F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("price") - F.exp(F.col("prediction")))).alias("mae")
-        ).first()
-        return k, int(row["n"]), row["mae"], model
+        return k, held_out.agg(F.count(F.lit(1)).alias("n"), *_errors(F.exp("prediction"))).first(), model
 
     jobs = list(range(folds)) + ([None] if with_final_fit else [])
     try:
@@ -165,10 +179,14 @@ def cross_validate(
             results = list(pool.map(one_fold, jobs))
     finally:
         data.unpersist()
-    rows = [(k, n, mae) for k, n, mae, _ in results if k is not None]
-    final = next((m for k, _, _, m in results if k is None), None)
-    maes = [mae for _, _, mae in rows if mae is not None]
-    rows.append((None, sum(n for _, n, _ in rows), sum(maes) / len(maes) if maes else None))
+    rows = [(k, *errors) for k, errors, _ in results if k is not None]
+    final = next((m for k, _, m in results if k is None), None)
+
+    def mean(values: list[float | None]) -> float | None:
+        known = [v for v in values if v is not None]
+        return sum(known) / len(known) if known else None
+
+    rows.append((None, sum(r[1] for r in rows), mean([r[2] for r in rows]), mean([r[3] for r in rows])))
     return spark.createDataFrame(rows, CV_SCHEMA), final
 
 

@@ -2,15 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import parse_currency
+from staylens.functions.parsing import parse_currency, parse_ymd_date
+from staylens.operators.cleaning import duck_currency, duck_ymd_date, within_city_box
+from staylens.operators.pricing import VALIDATE_SCORING_ROWS_SQL, request_is_valid
 from staylens.operators.star import STAR_CTES
 
 CALENDAR_NIGHTS = 365
 
 
+def _with_broken_rules(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Rows with the names of the rules they break; an unknown outcome counts as broken."""
+    broken = [F.when(~F.coalesce(passes, F.lit(False)), F.lit(rule)) for rule, passes in rules.items()]
+    return rows.withColumn("broken_rules", F.array_compact(F.array(*broken)))
+
+
+def checked_listings(listings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Landed listings with the rules they break: price, location, host date, neighbourhood name."""
+    names = neighbourhoods.select(F.col("neighbourhood").alias("_known_name")).distinct()
+    rules = {
+        "price_unusable": parse_currency("price") > 0,
+        "outside_city": within_city_box(),
+        "host_since_unreadable": F.col("host_since").isNull() | parse_ymd_date("host_since").isNotNull(),
+        "neighbourhood_unknown": F.col("_known_name").isNotNull(),
+    }
+    matched = listings.join(names, F.col("neighbourhood_cleansed") == F.col("_known_name"), "left")
+    return _with_broken_rules(matched, rules).drop("_known_name")
+
+
+def checked_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Landed nights with the rules they break: date, availability, listing known."""
+    ids = listings.select(F.col("id").alias("_known_id")).distinct()
+    rules = {
+        "date_unreadable": parse_ymd_date("date").isNotNull(),
+        "availability_unknown": F.col("available").isin("t", "f"),
+        "listing_unknown": F.col("_known_id").isNotNull(),
+    }
+    matched = calendar.join(ids, F.col("listing_id") == F.col("_known_id"), "left")
+    return _with_broken_rules(matched, rules).drop("_known_id")
+
+
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """Landed price requests with the rule they break: the input limits."""
+    return _with_broken_rules(requests, {"limits_broken": request_is_valid()})
+
+
+# The rules of each landed table, all of which a report lists even if no row breaks them.
+LANDED_RULES = {
+    "listings": ("price_unusable", "outside_city", "host_since_unreadable", "neighbourhood_unknown"),
+    "listing_calendar": ("date_unreadable", "availability_unknown", "listing_unknown"),
+    "scoring_requests": ("limits_broken",),
+}
+
+
 def calendar_coverage(calendar_clean: DataFrame, listings_dim: DataFrame, nights: int = CALENDAR_NIGHTS) -> DataFrame:
     """Per listing id of either table: calendar rows, distinct valid nights, their span and coverage.
 
@@ -141,3 +187,30 @@ SELECT host_id, CAST(count(*) AS BIGINT) AS listings, CAST(count(DISTINCT neighb
        count(*) / (SELECT count(*) FROM hosted) AS listing_share
 FROM hosted GROUP BY host_id ORDER BY listings DESC, host_id ASC
 """
+
+
+def _rule_sql(table: str, rule: str, passes: str) -> str:
+    failed = f"count(*) FILTER (NOT coalesce({passes}, false))"
+    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS rows_checked, {failed} AS rows_failed"
+
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL ".join(
+    [
+        _rule_sql("listings", rule, passes) + " FROM listings"
+        for rule, passes in (
+            ("price_unusable", f"{duck_currency('price')} > 0"),
+            ("outside_city", "latitude BETWEEN 52.0 AND 53.0 AND longitude BETWEEN 4.5 AND 5.5"),
+            ("host_since_unreadable", f"host_since IS NULL OR {duck_ymd_date('host_since')} IS NOT NULL"),
+            ("neighbourhood_unknown", "neighbourhood_cleansed IN (SELECT neighbourhood FROM neighbourhoods)"),
+        )
+    ]
+    + [
+        _rule_sql("listing_calendar", rule, passes) + " FROM listing_calendar"
+        for rule, passes in (
+            ("date_unreadable", f"{duck_ymd_date('date')} IS NOT NULL"),
+            ("availability_unknown", "available IN ('t', 'f')"),
+            ("listing_unknown", "listing_id IN (SELECT id FROM listings)"),
+        )
+    ]
+    + [_rule_sql("scoring_requests", "limits_broken", "is_valid") + f" FROM ({VALIDATE_SCORING_ROWS_SQL})"]
+)

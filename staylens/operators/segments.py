@@ -101,11 +101,6 @@ def clustered_features(features: DataFrame, **params) -> DataFrame:
     return assign_clusters(model, points).drop(*Z_COLUMNS)
 
 
-def kmeans_segments(features: DataFrame, **params) -> DataFrame:
-    """listing_id and cluster for each model row."""
-    return clustered_features(features, **params).select("listing_id", "cluster")
-
-
 def segment_profiles(clustered: DataFrame) -> DataFrame:
     """Per cluster: row count and plain means of the unscaled clustering inputs."""
     return clustered.groupBy("cluster").agg(

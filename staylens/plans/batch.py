@@ -8,12 +8,12 @@ which keeps lineage short and lets a failed step be retried on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from staylens.operators import cleaning, star
+from staylens.operators import cleaning, nights, star
 from staylens.sources.raw import RawTables
-from staylens.sources.store import TableStore
+from staylens.sources.store import TableStore, inputs_fingerprint
 
 LISTINGS_CLEAN = "listings_clean"
 CALENDAR_CLEAN = "calendar_clean"
@@ -22,6 +22,11 @@ DIM_HOSTS = "dim_hosts"
 DIM_LISTINGS = "dim_listings"
 FACT_CALENDAR = "fact_calendar"
 LISTING_AGGREGATES = "listing_aggregates"
+CURRENT_NIGHTS = "current_nights"
+
+# The name under which the inputs of a finished star schema are noted, and these inputs.
+STAR_SCHEMA = "star_schema"
+STAR_INPUTS = ("listings", "listing_calendar")
 
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
@@ -41,6 +46,14 @@ def run_clean_calendar(raw: RawTables, store: TableStore) -> DataFrame:
     return store.write(cleaning.clean_calendar(raw.calendar()), CALENDAR_CLEAN)
 
 
+def run_merge_nights(raw: RawTables, store: TableStore) -> DataFrame:
+    """Merge the landed calendar into the stored current nights; landing it again changes nothing."""
+    arrived = nights.delivered_nights(cleaning.clean_calendar(raw.calendar()))
+    if store.exists(CURRENT_NIGHTS):
+        arrived = store.read(CURRENT_NIGHTS).unionByName(arrived)
+    return store.write(nights.latest_nights(arrived), CURRENT_NIGHTS)
+
+
 def run_convert_neighbourhoods(raw: RawTables, store: TableStore) -> DataFrame:
     return store.write(raw.neighbourhoods(), NEIGHBOURHOODS)
 
@@ -67,23 +80,28 @@ def run_build_star_schema(listings_clean: DataFrame, calendar_clean: DataFrame,
     return table_counts(store, [DIM_HOSTS, DIM_LISTINGS, FACT_CALENDAR])
 
 
-def run_full_rebuild(raw: RawTables, store: TableStore) -> DataFrame:
-    """Clean listings, clean calendar, copy the lookup, build the star; six table counts."""
+def run_star_from_raw(raw: RawTables, store: TableStore) -> DataFrame:
+    """Clean listings and calendar, build the star schema and note its inputs; three row counts."""
+    inputs = inputs_fingerprint(raw.spark, raw.source_dir, STAR_INPUTS)
     listings_clean = run_clean_listings(raw, store)
     calendar_clean = run_clean_calendar(raw, store)
+    counts = run_build_star_schema(listings_clean, calendar_clean, store)
+    store.set_inputs(STAR_SCHEMA, inputs)
+    return counts
+
+
+def run_full_rebuild(raw: RawTables, store: TableStore) -> DataFrame:
+    """Clean listings, clean calendar, copy the lookup, build the star; six table counts."""
     run_convert_neighbourhoods(raw, store)
-    run_build_star_schema(listings_clean, calendar_clean, store)
-    return table_counts(
-        store, [LISTINGS_CLEAN, CALENDAR_CLEAN, NEIGHBOURHOODS, DIM_HOSTS, DIM_LISTINGS, FACT_CALENDAR]
-    )
-
-
-def ensure_star_schema(spark: SparkSession, source_dir: str) -> TableStore:
-    """Rebuild the star schema of a dataset and return its store."""
-    raw = RawTables(spark, source_dir)
-    store = TableStore.for_dataset(spark, source_dir)
-    run_full_rebuild(raw, store)
-    return store
+    star_counts = run_star_from_raw(raw, store)
+    return star_counts.unionByName(table_counts(store, [LISTINGS_CLEAN, CALENDAR_CLEAN, NEIGHBOURHOODS]))
+
+
+def ensure_star_schema(raw: RawTables, store: TableStore) -> None:
+    """Build the star schema unless the stored one is whole and comes from these very inputs."""
+    whole = all(store.exists(name) for name in (DIM_HOSTS, DIM_LISTINGS, FACT_CALENDAR))
+    if not (whole and store.built_from(STAR_SCHEMA, inputs_fingerprint(raw.spark, raw.source_dir, STAR_INPUTS))):
+        run_star_from_raw(raw, store)
 
 
 # ---------------------------------------------------------------------------

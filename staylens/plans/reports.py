@@ -7,11 +7,13 @@ figures a chart or page shows are exactly those of the published tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from staylens.operators import distributions, market
+from staylens.operators import distributions, market, quality
 from staylens.plans import batch, training
 from staylens.sources.documents import read_profiles_document
+from staylens.sources.raw import RawTables
 from staylens.sources.store import TableStore
 
 COUNTS_SCHEMA = StructType([StructField("dataset", StringType()), StructField("row_count", LongType())])
@@ -66,6 +68,29 @@ def run_dashboard_datasets(store: TableStore) -> DataFrame:
     )
 
 
+QUALITY_SCHEMA = "table_name string, rule string, rows_checked bigint, rows_failed bigint"
+
+
+def run_data_quality_report(raw: RawTables, store: TableStore) -> DataFrame:
+    """Set aside every landed row that breaks a rule, with its rules, and count rows per rule.
+
+    The rows of each table go to quarantine/<table>; the landed tables stay as they are.
+    """
+    listings, calendar, requests = raw.listings(), raw.calendar(), raw.scoring_requests()
+    checked = {
+        "listings": (listings, quality.checked_listings(listings, raw.neighbourhoods())),
+        "listing_calendar": (calendar, quality.checked_calendar(calendar, listings)),
+        "scoring_requests": (requests, quality.checked_requests(requests)),
+    }
+    report = []
+    for table, (landed, rows) in checked.items():
+        aside = store.write(rows.filter(F.size("broken_rules") > 0), f"quarantine/{table}")
+        failed = dict(aside.select(F.explode("broken_rules").alias("rule")).groupBy("rule").count().collect())
+        total = landed.count()
+        report += [(table, rule, total, failed.get(rule, 0)) for rule in quality.LANDED_RULES[table]]
+    return store.spark.createDataFrame(report, QUALITY_SCHEMA)
+
+
 def _count_of(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
 

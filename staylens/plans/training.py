@@ -13,15 +13,19 @@ from staylens.sources.models import load_price_model, save_price_model
 from staylens.sources.store import TableStore
 
 PRICE_MODEL = "models/price_model"
+PRICE_MODEL_METRICS = "models/price_model/metrics"
+METRICS_SCHEMA = "n_rows bigint, mae double, rmse double, constant_mae double, constant_rmse double"
+# Where a round trip of the model is tried out, beside the published one.
+PRICE_MODEL_TRIAL = "models/price_model_trial"
 SEGMENT_PROFILES = "documents/segment_profiles"
 
 
-def publish_price_model(features: DataFrame, store: TableStore, model: PipelineModel | None = None) -> PipelineModel:
-    """Save the model (fitting it on all model rows if not given) and check a reload predicts the same."""
+def publish_price_model(
+    features: DataFrame, store: TableStore, model: PipelineModel, name: str = PRICE_MODEL
+) -> PipelineModel:
+    """Save the model with its feature order and check that a reload predicts the same."""
     spark = features.sparkSession
-    ensure_checkpoint_dir(spark)
-    model = model or pricing.fit_price_model(features)
-    path = store.path(PRICE_MODEL)
+    path = store.path(name)
     save_price_model(spark, model, path, list(pricing.FEATURES))
     loaded, order = load_price_model(spark, path)
     if order != list(pricing.FEATURES):
@@ -41,18 +45,35 @@ def prediction_pairs(model: PipelineModel, loaded: PipelineModel, features: Data
     return loaded.transform(first).select("listing_id", "prediction_saved", F.col("prediction").alias("prediction_loaded"))
 
 
-def run_price_model_training(features: DataFrame, store: TableStore) -> DataFrame:
-    """Five-fold validation in price units, final fit on all rows, model saved with its feature order."""
+def run_price_model_training(features: DataFrame, store: TableStore, inputs: str) -> DataFrame:
+    """Five-fold validation in price units, final fit on all rows, model saved with features and errors.
+
+    The errors are replaced together with the model. A later run may use both as long
+    as the listings and calendar stay those of `inputs`.
+    """
     ensure_checkpoint_dir(features.sparkSession)
+    store.set_inputs(PRICE_MODEL, "being replaced")
     features = features.cache()
     try:
         folds, final = pricing.cross_validate(features)
         folds = folds.cache()
         folds.count()
         publish_price_model(features, store, final)
+        constant = pricing.constant_errors(features)
     finally:
         features.unpersist()
-    return folds
+    metrics = folds.filter(F.col("fold").isNull()).select(
+        F.col("n_val").alias("n_rows"), "mae", "rmse",
+        F.lit(constant["mae"]).alias("constant_mae"), F.lit(constant["rmse"]).alias("constant_rmse"),
+    )
+    metrics.coalesce(1).write.mode("overwrite").json(store.path(PRICE_MODEL_METRICS))
+    store.set_inputs(PRICE_MODEL, inputs)
+    return folds.select("fold", "n_val", "mae")
+
+
+def read_price_model_metrics(store: TableStore) -> DataFrame:
+    """The stored errors of the published price model, one row."""
+    return store.spark.read.schema(METRICS_SCHEMA).json(store.path(PRICE_MODEL_METRICS))
 
 
 def load_published_model(store: TableStore) -> PipelineModel:

@@ -11,14 +11,25 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
-from staylens.operators import cleaning, distributions, inference, market, pricing, quality, segments, star
+from staylens.operators import (
+    cleaning,
+    distributions,
+    history,
+    inference,
+    market,
+    nights,
+    pricing,
+    quality,
+    segments,
+    star,
+)
 from staylens.plans import batch, reports, training
 from staylens.sources.raw import RawTables
-from staylens.sources.store import TableStore, landed_files
+from staylens.sources.store import TableStore, inputs_fingerprint, landed_files
 from staylens.streaming import calendar as calendar_stream
 from staylens.streaming import scoring as scoring_stream_jobs
 
@@ -277,18 +288,13 @@ def fact_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: clean both inputs and build the star schema; row counts of the three tables."""
-    raw, store = _job(spark, source_dir)
-    listings_clean = batch.run_clean_listings(raw, store)
-    calendar_clean = batch.run_clean_calendar(raw, store)
-    return batch.run_build_star_schema(listings_clean, calendar_clean, store)
+    return batch.run_star_from_raw(*_job(spark, source_dir))
 
 
 def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: build the star schema and return the stored, enriched listing dimension."""
     raw, store = _job(spark, source_dir)
-    listings_clean = batch.run_clean_listings(raw, store)
-    calendar_clean = batch.run_clean_calendar(raw, store)
-    batch.run_build_star_schema(listings_clean, calendar_clean, store)
+    batch.run_star_from_raw(raw, store)
     return store.read(batch.DIM_LISTINGS)
 
 
@@ -335,14 +341,29 @@ def price_model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     rows = pricing.training_frame(_model_rows(spark, source_dir))
     model = pricing.fit_price_model(rows)
-    loaded = training.publish_price_model(rows, store, model)
+    loaded = training.publish_price_model(rows, store, model, training.PRICE_MODEL_TRIAL)
     return training.prediction_pairs(model, loaded, rows)
 
 
 def price_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Job: five-fold validated training in price units, final fit, model published."""
+    """Job: five-fold validated training in price units, final fit, model published with its errors."""
+    inputs = inputs_fingerprint(spark, source_dir, batch.STAR_INPUTS)
+    store = TableStore.for_dataset(spark, source_dir)
+    return training.run_price_model_training(_model_rows(spark, source_dir), store, inputs)
+
+
+def price_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: train and publish the price model; its held-out errors beside those of a constant."""
+    price_model_training(spark, source_dir)
+    return training.read_price_model_metrics(TableStore.for_dataset(spark, source_dir))
+
+
+def _published_price_model(spark: SparkSession, source_dir: str) -> PipelineModel:
+    """The stored price model; trained first only where none comes from these listings."""
     store = TableStore.for_dataset(spark, source_dir)
-    return training.run_price_model_training(_model_rows(spark, source_dir), store)
+    if not store.built_from(training.PRICE_MODEL, inputs_fingerprint(spark, source_dir, batch.STAR_INPUTS)):
+        price_model_training(spark, source_dir)
+    return training.load_published_model(store)
 
 
 def validate_scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,10 +372,8 @@ def validate_scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batch_price_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the price model of these listings, load it from storage and price every request."""
-    store = TableStore.for_dataset(spark, source_dir)
-    training.publish_price_model(pricing.training_frame(_model_rows(spark, source_dir)), store)
-    model = training.load_published_model(store)
+    """Every landed price request with the published model's price, or none if it breaks the limits."""
+    model = _published_price_model(spark, source_dir)
     return pricing.score_requests(model, RawTables(spark, source_dir).scoring_requests())
 
 
@@ -408,7 +427,7 @@ def _stream_run(store: TableStore, name: str) -> tuple[str, str]:
 
 def _stored_dimension(spark: SparkSession, source_dir: str) -> tuple[TableStore, DataFrame]:
     raw, store = _job(spark, source_dir)
-    batch.run_full_rebuild(raw, store)
+    batch.ensure_star_schema(raw, store)
     return store, store.read(batch.DIM_LISTINGS)
 
 
@@ -436,7 +455,7 @@ def calendar_stream_listing_occupancy(spark: SparkSession, source_dir: str) -> D
     output, checkpoint = _stream_run(store, "listing_occupancy")
     source = calendar_stream.calendar_source(spark, *landed_files(spark, source_dir, "listing_calendar"))
     calendar_stream.start_listing_occupancy_stream(source, dim, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output)
+    return calendar_stream.listing_occupancy(spark, output)
 
 
 def calendar_stream_daily_price(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,14 +464,13 @@ def calendar_stream_daily_price(spark: SparkSession, source_dir: str) -> DataFra
     output, checkpoint = _stream_run(store, "daily_price")
     source = calendar_stream.calendar_source(spark, *landed_files(spark, source_dir, "listing_calendar"))
     calendar_stream.start_daily_price_stream(source, dim, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output).orderBy(F.asc_nulls_last("date"))
+    return calendar_stream.daily_avg_price(spark, output)
 
 
 def scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the price model, then replay the landed requests as a stream through it."""
+    """Replay the landed requests as a stream through the published price model."""
     store = TableStore.for_dataset(spark, source_dir)
-    training.publish_price_model(pricing.training_frame(_model_rows(spark, source_dir)), store)
-    model = training.load_published_model(store)
+    model = _published_price_model(spark, source_dir)
     output, checkpoint = _stream_run(store, "scoring")
     source = scoring_stream_jobs.requests_source(spark, *landed_files(spark, source_dir, "scoring_requests"))
     scoring_stream_jobs.start_scoring_stream(model, source, output, checkpoint).awaitTermination()
@@ -465,14 +483,14 @@ def scoring_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def eda_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: write the exploratory chart datasets from the stored star schema; their row counts."""
     raw, store = _job(spark, source_dir)
-    batch.run_full_rebuild(raw, store)
+    batch.ensure_star_schema(raw, store)
     return reports.run_eda_chart_data(store)
 
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: write every dashboard page dataset from the stored tables; their row counts."""
     raw, store = _job(spark, source_dir)
-    batch.run_full_rebuild(raw, store)
+    batch.ensure_star_schema(raw, store)
     training.run_listing_segmentation(pricing.price_features(store.read(batch.DIM_LISTINGS)), store)
     return reports.run_dashboard_datasets(store)
 
@@ -494,3 +512,51 @@ def rescraped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 def host_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings, neighbourhoods, mean price, revenue and listing share per host, largest first."""
     return quality.host_portfolio(Inputs(spark, source_dir).enriched())
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: rows checked and failed per rule of the landed tables; failing rows are set aside."""
+    return reports.run_data_quality_report(*_job(spark, source_dir))
+
+
+# --- current nights and history ------------------------------------------------------------
+
+
+def merge_calendar_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: merge the landed calendar into the stored table of one current row per listing and night."""
+    return batch.run_merge_nights(*_job(spark, source_dir))
+
+
+def _current_nights(inputs: Inputs) -> DataFrame:
+    return nights.latest_nights(nights.delivered_nights(inputs.calendar_clean()))
+
+
+def estimated_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of occupied nights per listing, to tell short guest stays from long owner blocks."""
+    return nights.estimated_stays(_current_nights(Inputs(spark, source_dir)))
+
+
+def monthly_market_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly occupancy, daily rate and revenue per available night by neighbourhood and room type."""
+    inputs = Inputs(spark, source_dir)
+    return nights.monthly_market_performance(_current_nights(inputs), inputs.listings_clean())
+
+
+def price_change_by_scrape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price change of each listing from one scrape to the next, and its worth over booked nights."""
+    inputs = Inputs(spark, source_dir)
+    return history.price_change_by_scrape(
+        inputs.raw.listings(), inputs.raw.listing_snapshots(), inputs.calendar_clean()
+    )
+
+
+def supply_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings present, new, returned and gone per scrape month and room type."""
+    raw = RawTables(spark, source_dir)
+    return history.supply_turnover(raw.listings(), raw.listing_snapshots())
+
+
+def stored_market_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures by neighbourhood and room type from the stored star schema, without a rebuild."""
+    _, dim = _stored_dimension(spark, source_dir)
+    return market.market_drilldown(dim)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType, TimestampType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType, TimestampType
 
 # Text read as missing, the customary CSV NA tokens.
 MISSING_TOKENS = (
@@ -43,6 +43,16 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _typed(text: Column, data_type: DataType, timestamp_format: str) -> Column:
+    """The text as a value of data_type; text that is none fails the read, rather than turning NULL."""
+    value = _parsed(text, data_type, timestamp_format)
+    bad = F.raise_error(F.concat(F.lit(f"not a {data_type.simpleString()} value: "), text))
+    return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value)
+
+
+def _parsed(text: Column, data_type: DataType, timestamp_format: str) -> Column:
+    if isinstance(data_type, IntegralType):
+        # Tables that passed through a float column hold whole numbers as '2.0'.
+        return F.regexp_replace(text, r"\.0*$", "").try_cast(data_type)
     if isinstance(data_type, TimestampType):
         return F.try_to_timestamp(text, F.lit(timestamp_format))
     if isinstance(data_type, DateType):
@@ -56,16 +66,21 @@ def read_landed_csv(
     declared: StructType,
     timestamp_format: str = TIMESTAMP_TEXT,
 ) -> DataFrame:
-    """Rows of every CSV file under paths, typed by the declared schema and bound by header name."""
-    text = (
+    """Rows of every CSV file under paths, typed by the declared schema and bound by header name.
+
+    The files of one call share one column order; a file whose header differs fails the
+    read. Read files of another layout in a call of their own and union them by name.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
-        .csv(paths)
     )
+    header = StructType([StructField(name, StringType()) for name in reader.csv(paths).columns])
+    text = reader.schema(header).option("enforceSchema", False).csv(paths)
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"landed files lack columns: {', '.join(missing)}")

@@ -23,10 +23,3 @@ def load_price_model(spark: SparkSession, path: str) -> tuple[PipelineModel, lis
     if assembled != features:
         raise ValueError(f"stored feature order {features} does not match the model's {assembled}")
     return model, features
-
-
-def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/features/_SUCCESS")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))

@@ -63,6 +63,8 @@ SCORING_REQUESTS_SCHEMA = schema_of(
     "accommodates double, bedrooms double, beds double, channel string"
 )
 
+LISTING_SNAPSHOTS_SCHEMA = schema_of("listing_id bigint, scraped_on string, room_type string, price string")
+
 # Columns the cleaning jobs may do without; every other declared column is required.
 OPTIONAL_COLUMNS = {"host_response_rate", "host_acceptance_rate"}
 
@@ -109,3 +111,6 @@ class RawTables:
 
     def scoring_requests(self) -> DataFrame:
         return read_table(self.spark, self.path("scoring_requests"), SCORING_REQUESTS_SCHEMA, "scoring_requests")
+
+    def listing_snapshots(self) -> DataFrame:
+        return read_table(self.spark, self.path("listing_snapshots"), LISTING_SNAPSHOTS_SCHEMA, "listing_snapshots")

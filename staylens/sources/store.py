@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.config import dataset_tag, storage_root
 
@@ -56,6 +57,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return _hadoop_exists(self.spark, self.path(name) + "/_SUCCESS")
 
+    def set_inputs(self, name: str, fingerprint: str) -> None:
+        """Note which inputs `name` was built from; set it last, once everything else is stored."""
+        note = self.spark.createDataFrame([(fingerprint,)], "value string")
+        note.coalesce(1).write.mode("overwrite").text(self.path(f"inputs/{name}"))
+
+    def built_from(self, name: str, fingerprint: str) -> bool:
+        """Whether `name` was built from these very inputs."""
+        if not self.exists(f"inputs/{name}"):
+            return False
+        return self.spark.read.text(self.path(f"inputs/{name}")).filter(F.col("value") == fingerprint).count() > 0
+
     def drop(self, name: str) -> None:
         """Delete a table this store wrote during this run (an intermediate result)."""
         if name not in self._written:
@@ -80,6 +92,17 @@ def landed_files(spark: SparkSession, source_dir: str, table: str) -> tuple[str,
     return (path, "*.parquet") if fs.getFileStatus(jpath).isDirectory() else (source_dir, f"{table}.parquet")
 
 
+def inputs_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> str:
+    """Text that changes when one of the landed tables does: sizes, file counts and times of change."""
+    parts = []
+    for table in tables:
+        fs, jpath = _hadoop_fs(spark, f"{source_dir.rstrip('/')}/{table}.parquet")
+        content = fs.getContentSummary(jpath)
+        changed = fs.getFileStatus(jpath).getModificationTime()
+        parts.append(f"{table}:{content.getLength()}:{content.getFileCount()}:{changed}")
+    return " ".join(parts)
+
+
 def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))

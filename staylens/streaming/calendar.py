@@ -3,22 +3,21 @@
 Sources are file streams over a landing folder of Parquet files. Exactly-once
 delivery comes from Spark itself: the file source records which files each
 micro-batch read, the Parquet sink commits each batch in its metadata log, and
-stateful aggregates keep their state in the checkpoint. A query stopped at any
+running totals are stored under the number of their batch. A query stopped at any
 point and started again with the same checkpoint resumes after the last
 committed batch, so no row is lost or repeated.
 
-No watermark is set: late calendar batches are counted like any other, and the
-aggregate state is bounded by the number of listings or nights, not by rows.
+No watermark is set: late calendar batches are counted like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.rounding import round_half_up
-from staylens.operators import cleaning, star
+from staylens.operators import cleaning, market, star
 from staylens.sources.raw import CALENDAR_SCHEMA
 
 
@@ -72,54 +71,44 @@ def start_fact_stream(
     return _run(writer, available_now)
 
 
-def _replace_table(path: str):
-    """foreachBatch writer that replaces the result table with the batch's complete result.
+def _start_totals_stream(
+    raw_stream: DataFrame, totals: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Write the totals of each micro-batch to a folder of its own, named for the batch.
 
-    A batch re-run after a failure writes the same rows again, so the table is
-    always the result of the last committed batch.
+    A batch run again after a failure replaces its own folder, so every row counts
+    once. No state is kept between batches: a reader adds up the folders.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        totals(cleaning.clean_calendar(batch)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    return write
+    return _run(raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
 def start_listing_occupancy_stream(
     raw_stream: DataFrame, listings_dim: DataFrame, result: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-listing totals in state and publish occupancy and revenue after each batch."""
-    totals = fact_rows(raw_stream, listings_dim).groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("total_days"),
-        F.sum("occupied").cast("bigint").alias("occupied_days"),
-        F.sum(F.when(F.col("occupied") == 1, F.col("price")).otherwise(F.lit(0.0))).alias("revenue"),
-    )
-    published = totals.select(
-        "listing_id",
-        "total_days",
-        "occupied_days",
-        round_half_up(F.col("occupied_days") / F.col("total_days"), 4).alias("occupancy_rate"),
-        round_half_up(F.col("revenue"), 2).alias("estimated_revenue"),
-    )
-    writer = (
-        published.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(result))
+    """Store the totals of the listings that each batch touches, folded per listing before the join."""
+    return _start_totals_stream(
+        raw_stream, lambda rows: star.listing_totals(rows, listings_dim), result, checkpoint, available_now
     )
-    return _run(writer, available_now)
+
+
+def listing_occupancy(spark: SparkSession, result: str) -> DataFrame:
+    """Current occupancy and revenue per listing over all batches of the occupancy stream."""
+    return star.add_listing_totals(spark.read.parquet(result))
 
 
 def start_daily_price_stream(
     raw_stream: DataFrame, listings_dim: DataFrame, result: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-night price sums in state and publish the mean price per night after each batch."""
-    totals = fact_rows(raw_stream, listings_dim).groupBy("date").agg(
-        F.sum("price").alias("price_total"), F.count(F.lit(1)).alias("nights")
-    )
-    published = totals.select("date", (F.col("price_total") / F.col("nights")).alias("avg_price"))
-    writer = (
-        published.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(result))
+    """Store the totals of the nights that each batch touches, folded per listing and night before the join."""
+    return _start_totals_stream(
+        raw_stream, lambda rows: star.daily_totals_by_listing_first(rows, listings_dim), result, checkpoint, available_now
     )
-    return _run(writer, available_now)
+
+
+def daily_avg_price(spark: SparkSession, result: str) -> DataFrame:
+    """Current mean price per night, in date order, over all batches of the daily price stream."""
+    return market.daily_avg_price(star.add_daily_totals(spark.read.parquet(result)))

@@ -6,7 +6,7 @@ import pytest
 
 from staylens.config import build_session
 
-TABLES = ("listings", "listing_calendar", "neighbourhoods", "scoring_requests")
+TABLES = ("listings", "listing_calendar", "neighbourhoods", "scoring_requests", "listing_snapshots")
 
 
 def data_dir(name: str) -> str:

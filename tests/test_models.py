@@ -151,7 +151,7 @@ def test_kmeans_recovers_planted_clusters_at_a_fixed_point(spark):
 
 def test_segment_labels_follow_mean_price(spark):
     profiles = spark.createDataFrame(
-        [(0, 2309, 313.0, 2.8, 0.22, 22608.0), (1, 2526, 251.0, 2.3, 0.80, 73341.0), (2, 1542, 553.0, 4.4, 0.79, 146098.0)],
+        [(0, 30, 200.0, 3.0, 0.5, 9000.0), (1, 20, 100.0, 2.0, 0.4, 5000.0), (2, 10, 400.0, 6.0, 0.6, 40000.0)],
         ["cluster", *segments.PROFILE_COLUMNS],
     )
     labels = {r["cluster"]: r["label"] for r in segments.segment_labels(profiles).collect()}

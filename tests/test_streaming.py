@@ -62,9 +62,9 @@ def test_aggregate_streams_match_batch_after_restart(spark, tmp_path, calendar_p
         cs.start_fact_stream(_source(spark, landing), dim, fact, fact_cp).awaitTermination()
     batch_fact = star.fact_calendar(cleaning.clean_calendar(spark.read.parquet(str(landing))), dim)
     assert_same_rows(spark.read.parquet(fact).toPandas(), batch_fact.toPandas())
-    assert_same_rows(spark.read.parquet(occ).toPandas(), star.listing_aggregates(batch_fact).toPandas())
+    assert_same_rows(cs.listing_occupancy(spark, occ).toPandas(), star.listing_aggregates(batch_fact).toPandas())
     assert_same_rows(
-        spark.read.parquet(day).toPandas(), market.daily_avg_price_from_fact(batch_fact).toPandas(), rel=1e-9
+        cs.daily_avg_price(spark, day).toPandas(), market.daily_avg_price_from_fact(batch_fact).toPandas(), rel=1e-9
     )
 
 
