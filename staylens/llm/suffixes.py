@@ -55,12 +55,14 @@ def common_prefixes(codes: np.ndarray, order: np.ndarray) -> np.ndarray:
 
     Kasai's observation: going one position on in the text, the common prefix loses at
     most its first code. Where the neighbour in the order also moves on by one, it
-    loses exactly that; only at the other positions codes are compared.
+    loses exactly that, if it had one; only at the other positions codes are compared.
     """
     n = len(codes)
     neighbour = np.full(n, -1)
     neighbour[order[1:]] = order[:-1]
-    fresh = np.flatnonzero((neighbour >= 0) & ~(np.append(False, neighbour[1:] == neighbour[:-1] + 1) & (np.append(-1, neighbour[:-1]) >= 0)))
+    carried = np.zeros(n, dtype=bool)
+    carried[1:] = (neighbour[:-1] >= 0) & (neighbour[1:] == neighbour[:-1] + 1) & (codes[:-1] == codes[neighbour[:-1]])
+    fresh = np.flatnonzero((neighbour >= 0) & ~carried)
     length = np.zeros(n, np.int64)
     live, shared = fresh, np.zeros(len(fresh), np.int64)
     # Several codes at a time, then the few that are left one by one.

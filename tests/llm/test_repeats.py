@@ -62,9 +62,15 @@ def test_parts_are_merged_by_binary_search(monkeypatch):
     assert [x.tolist() for x in suffix_dedup.match_passages(pieces, 8)] == whole
 
 
+def test_copies_after_bytes_found_nowhere_else():
+    passage = bytes(range(97, 123))
+    piece, first, last = suffix_dedup.match_passages([b"1" + passage, b"2" + passage + b"!"], 20)
+    assert (piece.tolist(), first.tolist(), last.tolist()) == ([1], [1], [27])
+
+
 def test_suffix_order_and_common_prefixes():
     rng = np.random.default_rng(3)
-    for codes in (rng.integers(0, 3, 400), np.zeros(50, np.int64), np.tile([1, 2, 1], 40), np.array([5])):
+    for codes in (rng.integers(0, 3, 400), np.zeros(50, np.int64), np.tile([1, 2, 1], 40), np.array([5]), np.array([1, 9, 8, 2, 9, 8, 9])):
         order, _ = suffix_array(codes)
         plain = sorted(range(len(codes)), key=lambda k: codes[k:].tolist())
         assert order.tolist() == plain
