@@ -9,7 +9,9 @@ share one, so a text falls into pieces of windows with a common anchor.
 1. Anchors that occur once in the corpus are dropped; their windows are unique.
 2. The other pieces are cut out of the texts. Of pieces with equal content only a
    task's first goes on; the windows of its copies all start earlier elsewhere.
-3. Pieces meet in shards by their anchor. A matcher compares the windows within a
+3. An anchor with very many different pieces would fill one shard. Its pieces fall into
+   single windows, each anchored by a hash of the whole window.
+4. Pieces meet in shards by their anchor. A matcher compares the windows within a
    shard and returns the spans that start earlier in another place.
 
 Hashes only decide where pieces meet and which pieces are copies (128 bits); windows
@@ -24,6 +26,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,8 @@ from staylens.llm.texts import WHITE, run_hashes, span_hashes, text_blocks, text
 
 # Units in a shard, on average.
 SHARD_UNITS = 1_000_000
+# Different pieces that may meet by one anchor.
+CROWD = 50_000
 BLOCK_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
 # Spark's setting that removes a query's shuffle files when it ends.
@@ -96,6 +101,37 @@ def _find_pieces(windows: Windows) -> Callable:
     return find
 
 
+def _piece_hashes(windows: Windows, wide: np.ndarray | None = None) -> Callable:
+    """Anchor and the hashes of the first and last window of each piece; together these two cover it.
+
+    With wide, an array of anchors: each window of their pieces as a piece of its own, its hash as the anchor.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
+                codes, units = windows.codes(data, offsets)
+                hashes = run_hashes(codes, windows.width).view(np.int64)
+                own = batch["spans"].slice(done, len(offsets) - 1)
+                text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                anchor, span = (own.flatten().field(c).to_numpy() for c in ("anchor", "span"))
+                if wide is not None:
+                    chosen = np.isin(anchor, wide)
+                    text, span = text[chosen], span[chosen]
+                start, count = np.divmod(span, _SPAN)
+                if wide is None:
+                    at = units[text] + start
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, hashes[at], hashes[at + count - 1])], names=["anchor", "head", "tail"])
+                else:
+                    text, start = np.repeat(text, count), np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    ids = batch.select(["id", "copy"]).take(pa.array(text + done))
+                    yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(hashes[units[text] + start]), pa.array(start * _SPAN + 1)], names=["id", "copy", "anchor", "span"])
+                done += len(offsets) - 1
+
+    return find
+
+
 def _cut_pieces(windows: Windows, shards: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest: dict[bytes, tuple[int, int]] = {}
@@ -106,8 +142,8 @@ def _cut_pieces(windows: Windows, shards: int) -> Callable:
                 rows = []
                 spans = batch["spans"].slice(done, len(offsets) - 1).to_pylist()
                 for k, (text, own) in enumerate(zip(text_bytes(data, offsets), spans), done):
-                    units = text.split() if windows.words else text
-                    for piece in own:
+                    units, known = text.split() if windows.words else text, False
+                    for piece in sorted(own, key=itemgetter("span")):
                         start, count = divmod(piece["span"], _SPAN)
                         last = start + count + windows.width - 1
                         content = b" ".join(units[start:last]) if windows.words else units[start:last]
@@ -115,9 +151,13 @@ def _cut_pieces(windows: Windows, shards: int) -> Callable:
                         # A copy of an earlier piece of this task needs no more search; any shard can pass it on.
                         digest = hashlib.blake2b(content, digest_size=16).digest()
                         if earliest.setdefault(digest, (ids[k], start)) < (ids[k], start):
+                            if known and start <= rows[-1][3]:
+                                rows[-1] = (*rows[-1][:3], last, *rows[-1][4:])
+                                continue
                             shard, content = (ids[k] + start) % shards, None
                         else:
                             earliest[digest] = ids[k], start
+                        known = content is None
                         rows.append((ids[k], copies[k], start, last, shard, content))
                 if rows:
                     kinds = [pa.int64()] * 5 + [pa.binary()]
@@ -153,6 +193,30 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP, before)
 
 
+def _repeated_pieces(pieces: DataFrame) -> DataFrame:
+    """The pieces of each text whose anchors occur more than once; crowded marks anchors of very many pieces."""
+    repeated = pieces.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > CROWD).alias("crowded"))
+    return pieces.join(repeated, "anchor").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "span", "crowded")).alias("spans"))
+
+
+def _spread_crowds(texts: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
+    """The spans, with single windows for the pieces of anchors that have very many different ones.
+
+    Equal pieces do not count: of these each task passes on only its first.
+    """
+    crowded = spans.select("id", "copy", F.filter("spans", lambda s: s.crowded).alias("spans")).filter("size(spans) > 0")
+    crowded = texts.select("id", "copy", "text").join(crowded, ["id", "copy"])
+    pieces = crowded.mapInArrow(_piece_hashes(windows), "anchor long, head long, tail long")
+    different = pieces.groupBy("anchor").agg(F.countDistinct("head", "tail").alias("n")).filter(F.col("n") > CROWD)
+    wide = [r.anchor for r in different.collect()]
+    if not wide:
+        return spans
+    single = crowded.mapInArrow(_piece_hashes(windows, np.array(wide)), "id long, copy long, anchor long, span long")
+    rest = spans.select("id", "copy", F.filter("spans", lambda s: ~s.anchor.isin(wide)).alias("rest"))
+    both = rest.join(_repeated_pieces(single), ["id", "copy"], "left")
+    return both.select("id", "copy", F.when(F.col("spans").isNull(), F.col("rest")).otherwise(F.concat("rest", "spans")).alias("spans")).checkpoint()
+
+
 def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> DataFrame:
     """Texts with their unit spans (first, last) that lie in windows starting earlier elsewhere.
 
@@ -171,8 +235,9 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> Data
     )
     with _shuffles_removed(docs.sparkSession):
         pieces = texts.select("id", "copy", "text").mapInArrow(_find_pieces(windows), "id long, copy long, anchor long, span long")
-        repeated = pieces.groupBy("anchor").count().filter("count > 1").select("anchor")
-        spans = pieces.join(repeated, "anchor").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "span")).alias("spans")).checkpoint()
+        spans = _repeated_pieces(pieces).checkpoint()
+        if spans.filter(F.exists("spans", lambda s: s.crowded)).limit(1).count():
+            spans = _spread_crowds(texts, spans, windows)
     units = spans.select(F.explode("spans").alias("s")).agg(F.sum(F.col("s.span") % _SPAN + windows.width)).first()[0] or 0
     shards = -(-units // SHARD_UNITS) or 1
 

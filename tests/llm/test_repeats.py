@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from staylens.llm import substring_dedup, suffix_dedup
+from staylens.llm import repeats, substring_dedup, suffix_dedup
 from staylens.llm.suffixes import common_prefixes, suffix_array
 
 
@@ -54,6 +55,26 @@ def test_equal_to_all_windows(spark, module, words, width):
     assert module.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("module,words", [(suffix_dedup, False), (substring_dedup, True)])
+def test_a_passage_in_all_documents_does_not_fill_one_shard(spark, monkeypatch, module, words):
+    random.seed(7)
+    text = lambda n: "".join("%05d " % random.randrange(10**5) for _ in range(n))
+    shared = text(50)
+    rows = [(k, text(25) + shared + text(25)) for k in range(400)]
+    width, match = module.PASSAGE.width, module.match_passages
+
+    def bounded(contents, width):
+        assert len(contents) < 200
+        return match(contents, width)
+
+    monkeypatch.setattr(repeats, "CROWD", 40, raising=False)
+    monkeypatch.setattr(repeats, "SHARD_UNITS", 2000)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.repeated_spans(docs, module.PASSAGE, bounded)
+    left = found.select("own.doc_id", repeats.without_spans(F.col("text"), F.col("spans"), words).alias("r")).orderBy("doc_id")
+    assert [(r.r.n_units, r.r.n_removed, r.r.n_spans, bytes(r.r.kept)) for r in left.collect()] == brute(rows, width, words)
+
+
 def test_parts_are_merged_by_binary_search(monkeypatch):
     random.seed(1)
     pieces = ["".join(random.choices("ab", k=random.randint(5, 60))).encode() for _ in range(60)]
