@@ -12,8 +12,11 @@ window, so words outside such stretches are left out of the index.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,8 @@ from staylens.llm.suffixes import suffix_array
 from staylens.llm.texts import count_by_text, cut_spans, runs, span_hashes, text_blocks, word_spans
 
 WINDOW = 10
-# The benchmark is sent to every executor; a larger one has to be searched in parts.
-MAX_BENCHMARK_BYTES = 64 << 20
+# Benchmark words that are searched at once. Their windows take some 100 bytes a word, several times that while they are built.
+PART_WORDS = 1_000_000
 SAMPLE_EVERY = 8
 
 # Words are runs of digits, letters and all characters beyond ASCII.
@@ -88,25 +91,49 @@ class FMIndex:
 
 
 class Phrases:
-    """The distinct windows of benchmark items as vocabulary codes, by window length."""
-
-    def __init__(self, items: list[tuple[str | None, str | None]]):
-        names, texts = zip(*items) if items else ((), ())
-        hashes = [hash_words(d, o) for d, o in text_blocks(pa.array(texts, pa.string()))]
-        per_item = [h[a:b] for h, _, _, words in hashes for a, b in zip(words[:-1], words[1:])]
-        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *per_item]))
-        self.owners: dict[int, list[list[str]]] = {}
+    """The distinct windows of benchmark items as vocabulary codes, by window length.
+
+    Items are pairs of a name and the hashes of the item's words. The names of window
+    k are those numbered owners[at[k]:at[k + 1]], with (at, owners) by window length.
+    """
+
+    def __init__(self, items: list[tuple[str | None, np.ndarray]]):
+        self.names = sorted({name for name, _ in items if name is not None})
+        number = {name: k for k, name in enumerate(self.names)}
+        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in items)]))
         self.windows: dict[int, np.ndarray] = {}
-        found: dict[int, dict[tuple, set]] = {}
-        for name, words in zip(names, per_item):
-            codes = (np.searchsorted(self.vocabulary, words) + 2).tolist()
-            width = min(WINDOW, len(codes))
-            for k in range(len(codes) - width + 1 if width else 0):
-                found.setdefault(width, {}).setdefault(tuple(codes[k : k + width]), set()).add(name)
-        for width, windows in found.items():
-            self.windows[width] = np.array(list(windows), np.int64)
-            self.owners[width] = [[x for x in names if x is not None] for names in windows.values()]
-        self.shortest = min(found, default=WINDOW)
+        self.owners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        by_width: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for name, words in items:
+            if len(words):
+                by_width.setdefault(min(WINDOW, len(words)), []).append((number.get(name, -1), words))
+        for width, own in by_width.items():
+            codes = [(np.searchsorted(self.vocabulary, words) + 2).astype(np.int32) for _, words in own]
+            rows = np.concatenate([np.lib.stride_tricks.sliding_window_view(c, width) for c in codes])
+            name = np.repeat([k for k, _ in own], [len(c) - width + 1 for c in codes])
+            _, first, which = np.unique(rows.view(f"V{4 * width}").ravel(), return_index=True, return_inverse=True)
+            self.windows[width] = rows[first]
+            pairs = np.unique(which[name >= 0] * len(items) + name[name >= 0])
+            at = np.searchsorted(pairs, np.arange(len(first) + 1) * len(items))
+            self.owners[width] = at, (pairs % len(items)).astype(np.int32)
+        self.shortest = min(by_width, default=WINDOW)
+
+
+def benchmark_parts(items: Iterable[tuple[str | None, str | None]]) -> Iterator[Phrases]:
+    """The phrases of all items, so many words at a time; long items are divided without losing a window."""
+    part, size = [], 0
+    for name, text in items:
+        for data, offsets in text_blocks(pa.array([text], pa.string())):
+            words = hash_words(data, offsets)[0]
+            for k in range(0, max(1, len(words) - WINDOW + 1), PART_WORDS):
+                piece = words[k : k + PART_WORDS + WINDOW - 1]
+                if part and size + len(piece) > PART_WORDS:
+                    yield Phrases(part)
+                    part, size = [], 0
+                part.append((name, piece))
+                size += len(piece)
+    if part:
+        yield Phrases(part)
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -134,21 +161,36 @@ def find_windows(hashes: np.ndarray, words: np.ndarray, phrases: Phrases) -> tup
     place = np.insert(place, apart, 0)
     for width, windows in phrases.windows.items():
         which, position = index.find(windows)
+        at, owners = phrases.owners[width]
         first = place[position]
         np.add.at(steps, first, 1)
         np.add.at(steps, first + width, -1)
         text = np.searchsorted(words, first, "right") - 1
         pairs = np.unique(text * len(windows) + which)
         for t, window in zip((pairs // len(windows)).tolist(), (pairs % len(windows)).tolist()):
-            names.setdefault(t, set()).update(phrases.owners[width][window])
+            names.setdefault(t, set()).update(phrases.names[k] for k in owners[at[window] : at[window + 1]])
     return np.cumsum(steps[:-1]) > 0, names
 
 
-def _find(column: pa.Array, phrases: Phrases) -> pa.Array:
+def _each_part(parts: list[Broadcast]) -> Iterator[Phrases]:
+    """The parts in turn; of several, only one is in memory at a time."""
+    for part in parts:
+        yield part.value
+        if len(parts) > 1 and hasattr(part, "_path"):
+            # The next use reads it from its file again.
+            vars(part).pop("_value", None)
+
+
+def _find(column: pa.Array, parts: list[Broadcast]) -> pa.Array:
     n_words, n_hit, items, spans = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [[np.zeros(0, np.int64)] for _ in range(3)]
     for data, offsets in text_blocks(column):
         hashes, starts, ends, words = hash_words(data, offsets)
-        hit, names = find_windows(hashes, words, phrases)
+        hit, names = np.zeros(len(hashes), dtype=bool), {}
+        for phrases in _each_part(parts):
+            found_here, named = find_windows(hashes, words, phrases)
+            hit |= found_here
+            for k, own in named.items():
+                names.setdefault(k, set()).update(own)
         n_words.append(np.diff(words))
         n_hit.append(count_by_text(hit, words))
         items += [sorted(names.get(k, ())) for k in range(len(words) - 1)]
@@ -175,14 +217,13 @@ def benchmark_hits(text: Column, benchmark: DataFrame) -> Column:
     byte spans of the hit words. A window is 10 consecutive words of an item, or the
     whole item if it has fewer. Null and empty texts have no words and no hits; an
     item without words matches nothing; one without an id counts but is not named.
+    A large benchmark is searched in parts, each of which takes a pass over the texts.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes of text; search it in parts of {MAX_BENCHMARK_BYTES}.")
-    items = [tuple(r) for r in benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()]
-    phrases = benchmark.sparkSession.sparkContext.broadcast(Phrases(items))
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct().toLocalIterator()
+    context = benchmark.sparkSession.sparkContext
+    parts = [context.broadcast(phrases) for phrases in benchmark_parts(items)]
     kind = "struct<n_words:bigint,n_hit:bigint,items:array<string>,starts:array<bigint>,ends:array<bigint>>"
-    return F.arrow_udf(lambda column: _find(column, phrases.value), kind).asNondeterministic()(text)
+    return F.arrow_udf(lambda column: _find(column, parts), kind).asNondeterministic()(text)
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from staylens.llm import decontamination
 from staylens.llm.decontamination import FMIndex, benchmark_hits, remove_benchmark
 from pyspark.sql import functions as F
 
@@ -50,6 +51,18 @@ def test_hits_equal_plain_search(spark):
         assert len(words(left[r.doc_id])) == r.f.n_words - r.f.n_hit
 
 
+def test_a_benchmark_in_many_parts_gives_the_same_hits(spark, monkeypatch):
+    random.seed(5)
+    text = lambda n: " ".join("w%d" % random.randrange(300) for _ in range(n))
+    items = [(k, text(random.randint(3, 90))) for k in range(30)]
+    texts = [text(9) + " " + items[k][1] + " " + items[(k * 7 + 1) % 30][1] for k in range(30)]
+    monkeypatch.setattr(decontamination, "PART_WORDS", 25, raising=False)
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 200, raising=False)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in docs.select("text", benchmark_hits(F.col("text"), spark.createDataFrame(items, "item_id long, text string")).alias("f")).collect():
+        assert (r.f.n_words, r.f.n_hit, r.f["items"]) == brute(r.text, items)
+
+
 def test_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert remove_benchmark(docs, docs.limit(0).withColumnRenamed("doc_id", "item_id")).collect() == docs.collect()
