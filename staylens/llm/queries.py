@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page by host rules, else by the listed URLs of spam hosts."""
+def url_verdicts(spark: SparkSession, sf_dir: str, host_words: Sequence[str] = url_filter.SPAM_HOST_WORDS) -> DataFrame:
+    """Allow or block every page by host rules, else by the listed URLs of spam hosts.
+
+    host_words: lower-case words that mark a host as spam; by default those of gambling and pill shops.
+    """
     pages = _table(spark, sf_dir, "pages")
-    return url_filter.filter_urls(pages, url_filter.spam_host_urls(pages))
+    return url_filter.filter_urls(pages, url_filter.spam_host_urls(pages, host_words))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,8 +27,12 @@ HOST_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-# Words in host names of gambling and pill shops.
-SPAM_HOST_WORDS = ("casino", "bets", "pills")
+# The usual words for gambling and for mail-order pills, for callers without a list of their own.
+SPAM_HOST_WORDS = (
+    "baccarat", "bet", "bets", "betting", "bingo", "blackjack", "bookmaker", "bookmakers", "casino", "casinos", "gamble",
+    "gambling", "jackpot", "jackpots", "lotto", "poker", "roulette", "slots", "sportsbook", "wager", "wagering",
+    "cialis", "kamagra", "levitra", "phentermine", "pill", "pills", "sildenafil", "tadalafil", "tramadol", "viagra", "xanax",
+)
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -83,9 +87,12 @@ def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
 
 
 def spam_host_urls(pages: DataFrame, words=SPAM_HOST_WORDS) -> DataFrame:
-    """Canonical URLs, each once, of the pages whose host name has one of the words."""
+    """Canonical URLs, each once, of the pages whose host name has one of the words.
+
+    Only whole words count, as dots, hyphens and the port's colon part them. words are in lower case.
+    """
     host, path = url_parts(F.col("url"))
-    spam = reduce(Column.__or__, (host.contains(w) for w in words))
+    spam = F.arrays_overlap(F.split(host, "[.:-]"), F.array(*map(F.lit, words)).cast("array<string>"))
     return pages.select(canonical_url(host, path).alias("url"), spam.alias("spam")).filter("spam").select("url").distinct()
 
 

@@ -46,6 +46,14 @@ def test_verdicts_equal_plain_rules(spark):
         assert rows[k].verdict == (rule[2] if rule else "block" if "casino" in host else "allow")
 
 
+def test_only_whole_words_mark_a_host(spark):
+    hosts = ["alphabets.example.org", "spills.example.org", "Online-Poker.example.org", "free.bet:443", "junk.example.org"]
+    pages = spark.createDataFrame([(f"http://{h}/en/1",) for h in hosts], "url string")
+    assert {r.url for r in url_filter.spam_host_urls(pages).collect()} == {"online-poker.example.org/en/1", "free.bet:443/en/1"}
+    assert [r.url for r in url_filter.spam_host_urls(pages, ["junk"]).collect()] == ["junk.example.org/en/1"]
+    assert url_filter.spam_host_urls(pages, []).count() == 0
+
+
 def test_filter_has_no_false_misses_and_the_join_no_false_hits(spark):
     listed = spark.range(5000).select(F.concat(F.lit("h.example/"), F.col("id")).alias("url"))
     pages = spark.range(20000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h.example/"), F.col("id")).alias("url"))
