@@ -194,6 +194,14 @@ def link_fingerprints(codes: DataFrame) -> DataFrame:
     return codes.mapInArrow(route, "shard long, code long").groupBy("shard").applyInPandas(_search, "a long, b long")
 
 
+def _groups(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The root of every fingerprint (code), and the smallest value of the column first under each root."""
+    groups = rows.groupBy("code").agg(F.min("first").alias("first")).checkpoint()
+    joined = connected_components(link_fingerprints(groups.select("code")))
+    member = groups.join(joined.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("component", "code"))
+    return member, member.groupBy("root").agg(F.min("first").alias("least"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
@@ -204,21 +212,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", simhash(F.col("text")).alias("code")).checkpoint()
-    groups = rows.groupBy("code").agg(F.min("doc_id").alias("first")).checkpoint()
-    joined = connected_components(link_fingerprints(groups.select("code")))
-    member = groups.join(joined.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("component", "code"))
-    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = member.join(smallest, "root").select("code", "component_id")
+    member, smallest = _groups(rows.withColumnRenamed("doc_id", "first"))
+    named = member.join(smallest, "root").select("code", F.col("least").alias("component_id"))
     return rows.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id.
 
-    Of rows with the same doc_id one stays. Rows without a doc_id cannot be told
-    apart and all stay.
+    A row without a doc_id stays only if its whole group has none. Different texts with
+    one doc_id are documents of their own.
     """
-    leaders = near_duplicates(docs.select("doc_id", "text")).filter("doc_id = component_id").select("doc_id").distinct()
-    # The join has put equal ids together, so this needs no further shuffle.
-    kept = docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id is null"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # 128 bits name a row by its doc_id and text; rows equal in both are copies.
+    keyed = docs.withColumns({"_a": F.xxhash64("doc_id", "text"), "_b": F.xxhash64(F.lit(1), "text", "doc_id")})
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_a", "_b")
+    _, smallest = _groups(keyed.select(order.alias("first"), simhash(F.col("text")).alias("code")))
+    # The join has put equal keys together, so dropping copies needs no further shuffle.
+    kept = keyed.join(smallest.select("least._a", "least._b"), ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
+    return kept.select(docs.columns)

@@ -65,3 +65,11 @@ def test_sharded_search_loses_no_link(spark, monkeypatch):
         low, high = sorted((group[at[a]], group[at[b]]))
         group = [low if g == high else g for g in group]
     assert group == plain_groups(codes, 3)
+
+
+def test_one_row_of_each_group_stays(spark):
+    random.seed(9)
+    a, b, c, d = (" ".join("w%d" % random.randrange(10**6) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (2, a), (None, b), (None, c), (None, c), (3, d), (3, d)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (1, b), (0, c), (3, d)])
