@@ -253,10 +253,11 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> Data
 _REMOVED = "struct<n_units:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
 
-def without_spans(text: Column, spans: Column, words: bool) -> Column:
+def without_spans(text: Column, spans: Column, words: bool, characters: bool = False) -> Column:
     """A struct: units of the text, how many of them lie in spans, in how many runs, and what is left.
 
     kept is the rest as UTF-8 bytes; words are joined by one space. Null counts as empty.
+    With characters, bytes of characters that a span cuts through are left out of kept.
     """
 
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -273,6 +274,8 @@ def without_spans(text: Column, spans: Column, words: bool) -> Column:
                     elif last > end:
                         removed, end = removed + last - end, last
                 kept.append(units[end:])
+                if characters:
+                    kept = [part.decode(errors="ignore").encode() for part in kept]
                 rest = b" ".join(w for part in kept for w in part) if words else b"".join(kept)
                 rows.append((len(units), removed, n, rest))
             done += len(offsets) - 1

@@ -89,8 +89,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     brought up to date.
     """
     found = repeated_spans(docs, PASSAGE, match_passages)
-    cut = found.withColumn("r", F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), words=False)))
-    rest = F.translate(F.make_valid_utf8(F.col("r.kept").cast("string")), "\ufffd", "")
+    cut = found.withColumn("r", F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), words=False, characters=True)))
+    rest = F.col("r.kept").cast("string")
     changed = F.coalesce(F.col("r.n_removed") > 0, F.lit(False))
     cut = cut.select("own.*", F.when(changed, rest).otherwise(F.col("text")).alias("text"), changed.alias("_changed"))
     if "n_chars" in docs.columns:

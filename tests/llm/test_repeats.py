@@ -75,6 +75,15 @@ def test_a_passage_in_all_documents_does_not_fill_one_shard(spark, monkeypatch,
     assert [(r.r.n_units, r.r.n_removed, r.r.n_spans, bytes(r.r.kept)) for r in left.collect()] == brute(rows, width, words)
 
 
+def test_only_cut_characters_go_with_a_passage(spark):
+    passage = "".join(chr(0x4E00 + k) for k in range(40))
+    # Made up for the test: "é" and "è" share their first byte, which so belongs to the passage.
+    texts = ["one é" + passage + "é", "a \ufffd b è" + passage + "ê c \ufffd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert left == {0: texts[0], 1: "a \ufffd b è c \ufffd"}
+
+
 def test_parts_are_merged_by_binary_search(monkeypatch):
     random.seed(1)
     pieces = ["".join(random.choices("ab", k=random.randint(5, 60))).encode() for _ in range(60)]
