@@ -64,20 +64,21 @@ def market_overview(enriched: DataFrame) -> DataFrame:
 def market_drilldown(enriched: DataFrame) -> DataFrame:
     """The headline figures of the market, each neighbourhood, each room type and each pair of them.
 
-    One pass over the listings with grouping sets; level names the set, so a listing
-    without a neighbourhood cannot be taken for a total.
+    level names the grouping set, so a listing without a neighbourhood cannot be taken
+    for a total. The market has its row even without any listing.
     """
     place, room = F.col("neighbourhood"), F.col("room_type")
     level = (
-        F.when(F.grouping_id() == 3, "market")
-        .when(F.grouping_id() == 2, "room_type")
+        F.when(F.grouping_id() == 2, "room_type")
         .when(F.grouping_id() == 1, "neighbourhood")
         .otherwise("neighbourhood_room_type")
     )
-    figures = enriched.groupingSets([[], [place], [room], [place, room]], place, room).agg(
+    groups = enriched.groupingSets([[place], [room], [place, room]], place, room).agg(
         level.alias("level"), *_headline_figures()
     )
-    return figures.select("level", "neighbourhood", "room_type", *OVERVIEW_COLUMNS)
+    market = market_overview(enriched).withColumn("level", F.lit("market"))
+    columns = ("level", "neighbourhood", "room_type", *OVERVIEW_COLUMNS)
+    return market.unionByName(groups, allowMissingColumns=True).select(*columns)
 
 
 def neighbourhood_ranking(enriched: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch chain: raw tables -> cleaned tables -> star schema.
 
-Every step replaces its table with Spark's overwrite mode, so a second run,
-or a run restarted from the beginning after a stop, leaves exactly the tables
+Every step replaces its table in one step once the rows are written, so a second
+run, or a run restarted from the beginning after a stop, leaves exactly the tables
 of one clean run. Each step reads the stored output of the step before it,
 which keeps lineage short and lets a failed step be retried on its own.
 """
@@ -9,6 +9,7 @@ which keeps lineage short and lets a failed step be retried on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from staylens.operators import cleaning, nights, star
@@ -47,11 +48,17 @@ def run_clean_calendar(raw: RawTables, store: TableStore) -> DataFrame:
 
 
 def run_merge_nights(raw: RawTables, store: TableStore) -> DataFrame:
-    """Merge the landed calendar into the stored current nights; landing it again changes nothing."""
+    """Merge the landed calendar into the stored current nights; landing it again changes nothing.
+
+    The nights are stored by month, and only the months that the delivery has nights in
+    are read and replaced, all in one step.
+    """
     arrived = nights.delivered_nights(cleaning.clean_calendar(raw.calendar()))
-    if store.exists(CURRENT_NIGHTS):
-        arrived = store.read(CURRENT_NIGHTS).unionByName(arrived)
-    return store.write(nights.latest_nights(arrived), CURRENT_NIGHTS)
+    month = F.date_format("date", "yyyy-MM")
+    months = sorted(r["month"] for r in arrived.select(month.alias("month")).distinct().collect())
+    stored = store.read_parts(CURRENT_NIGHTS, "month", months)
+    merged = nights.latest_nights(arrived if stored is None else stored.unionByName(arrived))
+    return store.write_parts(merged.withColumn("month", month), CURRENT_NIGHTS, "month", months)
 
 
 def run_convert_neighbourhoods(raw: RawTables, store: TableStore) -> DataFrame:
@@ -74,7 +81,7 @@ def run_build_star_schema(listings_clean: DataFrame, calendar_clean: DataFrame,
     """
     write_dim_hosts(listings_clean, store)
     fact = write_fact_calendar(listings_clean, calendar_clean, store)
-    aggregates = store.write(star.listing_aggregates(fact), LISTING_AGGREGATES)
+    aggregates = store.write_intermediate(star.listing_aggregates(fact), LISTING_AGGREGATES)
     store.write(star.enrich_listings(star.dim_listings(listings_clean), aggregates), DIM_LISTINGS)
     store.drop(LISTING_AGGREGATES)
     return table_counts(store, [DIM_HOSTS, DIM_LISTINGS, FACT_CALENDAR])

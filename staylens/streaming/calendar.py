@@ -3,7 +3,7 @@
 Sources are file streams over a landing folder of Parquet files. Exactly-once
 delivery comes from Spark itself: the file source records which files each
 micro-batch read, the Parquet sink commits each batch in its metadata log, and
-running totals are stored under the number of their batch. A query stopped at any
+tables of running totals note the last batch they contain. A query stopped at any
 point and started again with the same checkpoint resumes after the last
 committed batch, so no row is lost or repeated.
 
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import cleaning, market, star
 from staylens.sources.raw import CALENDAR_SCHEMA
+from staylens.sources.store import TableStore
 
 
 def calendar_source(
@@ -71,44 +72,73 @@ def start_fact_stream(
     return _run(writer, available_now)
 
 
+# The name of the result table in the folder of a totals stream.
+TOTALS = "totals"
+
+
 def _start_totals_stream(
-    raw_stream: DataFrame, totals: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str, available_now: bool
+    raw_stream: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
+    add: Callable[[DataFrame], DataFrame],
+    folder: str,
+    checkpoint: str,
+    available_now: bool,
 ) -> StreamingQuery:
-    """Write the totals of each micro-batch to a folder of its own, named for the batch.
+    """Merge the totals of each micro-batch into one stored table, which readers find ready at any time.
 
-    A batch run again after a failure replaces its own folder, so every row counts
-    once. No state is kept between batches: a reader adds up the folders.
+    The table is replaced in one step together with the number of the batch, so a batch
+    run again after a failure is not counted twice. Its size, and so the work per batch,
+    depends on the number of keys, not on how many batches came before. A stream that
+    starts from a new checkpoint reads its source anew and starts the table anew.
     """
+    store = TableStore(raw_stream.sparkSession, folder)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        totals(cleaning.clean_calendar(batch)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived = totals(cleaning.clean_calendar(batch))
+        state = store.current(TOTALS)
+        writer, _, last = (state.note if state else "").rpartition(" ")
+        if state and writer == checkpoint:
+            if int(last) >= batch_id:
+                return
+            arrived = store.read(TOTALS).unionByName(arrived)
+        store.write(add(arrived), TOTALS, note=f"{checkpoint} {batch_id}")
 
-    return _run(raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+    return _run(raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
 
 
 def start_listing_occupancy_stream(
     raw_stream: DataFrame, listings_dim: DataFrame, result: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Store the totals of the listings that each batch touches, folded per listing before the join."""
+    """Keep one row of totals per listing; each batch is folded per listing before the join."""
     return _start_totals_stream(
-        raw_stream, lambda rows: star.listing_totals(rows, listings_dim), result, checkpoint, available_now
+        raw_stream,
+        lambda rows: star.listing_totals(rows, listings_dim),
+        star.add_listing_totals,
+        result,
+        checkpoint,
+        available_now,
     )
 
 
 def listing_occupancy(spark: SparkSession, result: str) -> DataFrame:
-    """Current occupancy and revenue per listing over all batches of the occupancy stream."""
-    return star.add_listing_totals(spark.read.parquet(result))
+    """Current occupancy and revenue per listing, as the occupancy stream has stored them."""
+    return star.listing_aggregates_from_totals(TableStore(spark, result).read(TOTALS))
 
 
 def start_daily_price_stream(
     raw_stream: DataFrame, listings_dim: DataFrame, result: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Store the totals of the nights that each batch touches, folded per listing and night before the join."""
+    """Keep one row of totals per night; each batch is folded per listing and night before the join."""
     return _start_totals_stream(
-        raw_stream, lambda rows: star.daily_totals_by_listing_first(rows, listings_dim), result, checkpoint, available_now
+        raw_stream,
+        lambda rows: star.daily_totals_by_listing_first(rows, listings_dim),
+        star.add_daily_totals,
+        result,
+        checkpoint,
+        available_now,
     )
 
 
 def daily_avg_price(spark: SparkSession, result: str) -> DataFrame:
-    """Current mean price per night, in date order, over all batches of the daily price stream."""
-    return market.daily_avg_price(star.add_daily_totals(spark.read.parquet(result)))
+    """Current mean price per night, in date order, as the daily price stream has stored it."""
+    return market.daily_avg_price(TableStore(spark, result).read(TOTALS))

@@ -94,3 +94,33 @@ def test_rebuild_after_a_stop_mid_build(spark, tmp_path, monkeypatch):
     assert not restarted.exists(batch.LISTING_AGGREGATES)
     again = {r["table_name"]: r["row_count"] for r in batch.run_full_rebuild(raw, TableStore(spark, store.root)).collect()}
     assert again == expected
+
+
+def test_rebuild_stopped_at_any_table_keeps_every_table_whole(spark, tmp_path, monkeypatch):
+    import os
+
+    from staylens.sources import store as storage
+    from staylens.sources.raw import RawTables
+
+    raw = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    root = str(tmp_path)
+    expected = {r["table_name"]: r["row_count"] for r in batch.run_full_rebuild(raw, TableStore(spark, root)).collect()}
+    replace = storage._replace_text
+    for stop_at in range(len(expected)):
+        done = []
+
+        def stop_later(spark, path, text):
+            if len(done) == stop_at:
+                raise RuntimeError("stopped")
+            done.append(path)
+            replace(spark, path, text)
+
+        monkeypatch.setattr(storage, "_replace_text", stop_later)
+        with pytest.raises(RuntimeError, match="stopped"):
+            batch.run_full_rebuild(raw, TableStore(spark, root))
+        monkeypatch.undo()
+        assert {name: TableStore(spark, root).row_count(name) for name in expected} == expected
+    batch.run_full_rebuild(raw, TableStore(spark, root))
+    assert {name: TableStore(spark, root).row_count(name) for name in expected} == expected
+    assert set(os.listdir(root)) == {*expected, "inputs"}
+    assert {d for name in expected for d in os.listdir(tmp_path / name) if not d.startswith(("_", "."))} == {"version=0", "version=1"}

@@ -68,6 +68,35 @@ def test_aggregate_streams_match_batch_after_restart(spark, tmp_path, calendar_p
     )
 
 
+def test_totals_table_has_one_row_per_key_and_counts_no_batch_twice(spark, tmp_path, calendar_pdf, monkeypatch):
+    from staylens.sources import store as storage
+
+    landing, result, cp = tmp_path / "landing", str(tmp_path / "result"), str(tmp_path / "cp")
+    landing.mkdir()
+    _land(calendar_pdf, landing, range(0, 4))
+    inputs = q.Inputs(spark, data_dir("odd"))
+    dim = inputs.dim_listings().cache()
+    replace, done = storage._replace_text, []
+
+    def stop_after_second(spark, path, text):
+        replace(spark, path, text)
+        done.append(path)
+        if len(done) == 2:
+            raise RuntimeError("stopped between the stored totals and the checkpoint")
+
+    monkeypatch.setattr(storage, "_replace_text", stop_after_second)
+    with pytest.raises((StreamingQueryException, PySparkException)):
+        cs.start_listing_occupancy_stream(_source(spark, landing), dim, result, cp).awaitTermination()
+    monkeypatch.undo()
+    cs.start_listing_occupancy_stream(_source(spark, landing), dim, result, cp).awaitTermination()
+    expected = star.listing_aggregates_from_calendar(inputs.calendar_clean(), dim).toPandas()
+    assert_same_rows(cs.listing_occupancy(spark, result).toPandas(), expected)
+    assert storage.TableStore(spark, result).row_count(cs.TOTALS) == len(expected)
+    # A new checkpoint reads all files again and starts the table anew.
+    cs.start_listing_occupancy_stream(_source(spark, landing), dim, result, cp + "2").awaitTermination()
+    assert_same_rows(cs.listing_occupancy(spark, result).toPandas(), expected)
+
+
 def test_bad_key_stops_the_stream(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
