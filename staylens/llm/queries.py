@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
+    collocations,
     decontamination,
     language_id,
+    quality_classifier,
     quality_rules,
     sharding,
     simhash,
@@ -109,3 +111,20 @@ def repeated_byte_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without 100-byte passages that start earlier."""
     left = suffix_dedup.repeated_passages(_table(spark, sf_dir, "documents"))
     return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"), max_words=3, least=10, top=2000)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document by learnt rules; a score of 0.3 or more counts as good.
+
+    A fifth of the documents, by a checksum of the id, is held out from learning.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    ensemble = quality_classifier.fit(docs, _table(spark, sf_dir, "labels"), out)
+    scored = quality_classifier.quality_scores(docs, ensemble)
+    return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
