@@ -7,7 +7,8 @@ cost many times the corpus. So two passes are made:
    summaries of a partition merge into one of Misra and Gries: when there are more
    counters than its capacity, all lose the same amount and empty ones go. As the
    capacity exceeds the partition's mass divided by the least count, a phrase that
-   reaches this count always keeps a counter.
+   reaches this count always keeps a counter. What all counters lost tells which of the
+   others cannot have reached it.
 2. The surviving counters, one bit each, let a second pass tell the few phrases that may
    be frequent. These are counted by their words, and the least count is applied.
 
@@ -37,9 +38,9 @@ UNKNOWN = "und"
 # Scores are in millionths.
 SCALE = 1_000_000
 # Phrase occurrences that one summary stands for, on average, by a rough estimate from the size of the texts.
-SUMMARY_MASS = 20_000_000
+SUMMARY_MASS = 10_000_000
 # Counters that a task holds before it sends its summaries.
-TASK_COUNTERS = 4_000_000
+TASK_COUNTERS = 2_000_000
 # Bits of the survivors' filter: this many for each counter there may be, within these limits (as powers of two).
 FILTER_BITS_EACH = 8
 FILTER_LIMITS = (16, 29)
@@ -108,13 +109,40 @@ def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def merge_summaries(parts: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """One Misra-Gries summary (keys, counts) of several, with at most capacity counters."""
+def merge_summaries(parts: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """One Misra-Gries summary (keys, counts) of several, with at most capacity counters, and what each lost."""
     keys, counts = _added(*(np.concatenate(x) for x in zip(*parts)))
+    lost = 0
     if len(keys) > capacity:
-        counts = counts - np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
+        lost = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
+        counts = counts - lost
         keys, counts = keys[counts > 0], counts[counts > 0]
-    return keys, counts
+    return keys, counts, lost
+
+
+class _Summary:
+    """The merged summary of one hash partition, built up from those of the tasks."""
+
+    def __init__(self, part: int, least: int):
+        self.part, self.least, self.mass = part, least, 0
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = self.lost = 0
+
+    def merge(self) -> None:
+        keys, counts, lost = merge_summaries(self.parts, self.mass // self.least + 1)
+        self.parts, self.waiting, self.lost = [(keys, counts)], 0, self.lost + lost
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((keys, counts))
+        self.waiting += len(keys)
+        if self.waiting > self.mass // self.least + TASK_COUNTERS:
+            self.merge()
+
+    def frequent(self) -> np.ndarray:
+        """The keys that may have the least count: no counter lost more than the sum of what all lost."""
+        self.merge()
+        keys, counts = self.parts[0]
+        return keys[counts + self.lost >= self.least]
 
 
 def _summarize(max_words: int, least: int, partition_bits: int):
@@ -169,28 +197,25 @@ def _survivors(least: int, slice_bits: int):
     """Merge each partition's summaries and mark the surviving counters in its slice of the filter."""
     kind = np.min_scalar_type(least)
 
-    def marked(part: int, summary: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    def marked(summary: _Summary) -> pa.RecordBatch:
         flags = np.zeros(1 << slice_bits, np.uint8)
-        flags[summary[0] >> np.uint32(32 - slice_bits) if slice_bits else np.zeros(len(summary[0]), np.int64)] = 1
-        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(flags).tobytes()], pa.binary())], names=["part", "bits"])
+        flags[summary.frequent() >> np.uint32(32 - slice_bits)] = 1
+        return pa.RecordBatch.from_arrays([pa.array([summary.part]), pa.array([np.packbits(flags).tobytes()], pa.binary())], names=["part", "bits"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, mass, parts, waiting = None, 0, [], 0
+        summary = None
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("part", "mass", "keys", "counts"))):
-                if row[0] != current:
-                    if parts:
-                        yield marked(current, merge_summaries(parts, mass // least + 1))
-                    current, mass, parts, waiting = row[0], 0, [], 0
-                mass += row[1]
-                if row[2] is not None:
-                    # All sums of a partition come before its counters, so the capacity is known here.
-                    parts.append((np.frombuffer(row[2], np.uint32), np.frombuffer(row[3], kind).astype(np.int64)))
-                    waiting += len(parts[-1][0])
-                    if waiting > mass // least + TASK_COUNTERS:
-                        parts, waiting = [merge_summaries(parts, mass // least + 1)], 0
-        if parts:
-            yield marked(current, merge_summaries(parts, mass // least + 1))
+            for part, mass, keys, counts in zip(*(batch[c].to_pylist() for c in ("part", "mass", "keys", "counts"))):
+                if summary is None or part != summary.part:
+                    if summary is not None:
+                        yield marked(summary)
+                    summary = _Summary(part, least)
+                # All sums of a partition come before its counters, so its capacity is known by then.
+                summary.mass += mass
+                if keys is not None:
+                    summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, kind).astype(np.int64))
+        if summary is not None:
+            yield marked(summary)
 
     return merge
 

@@ -60,6 +60,7 @@ def test_many_small_summaries_give_the_same(spark, monkeypatch):
     rows = texts(5)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(7)
     monkeypatch.setattr(co, "SUMMARY_MASS", 500)
+    monkeypatch.setattr(co, "TASK_COUNTERS", 50)
     monkeypatch.setattr(co, "FILTER_LIMITS", (4, 5))
     assert sorted(map(tuple, co.collocations(docs).collect())) == brute(rows)
 
@@ -81,8 +82,10 @@ def test_frequent_keys_survive_any_order_of_merging():
         keys = np.concatenate([rng.integers(0, 5000, 4000), np.repeat(np.arange(9000, 9040), least)])
         rng.shuffle(keys)
         capacity = len(keys) // least + 1
-        summary = (keys[:0], keys[:0])
+        summary, lost = (keys[:0], keys[:0]), 0
         for part in np.array_split(keys, 23):
-            summary = co.merge_summaries([summary, np.unique(part, return_counts=True)], capacity)
+            *summary, now = co.merge_summaries([tuple(summary), np.unique(part, return_counts=True)], capacity)
+            lost += now
             assert len(summary[0]) <= capacity
-        assert set(range(9000, 9040)) <= set(summary[0].tolist())
+        assert lost < least
+        assert set(range(9000, 9040)) <= set(summary[0][summary[1] + lost >= least].tolist())
