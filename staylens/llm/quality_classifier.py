@@ -153,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: Column, per_class: int = T
     sure = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("label")).filter("low = label")
     chosen = sample_by_class(sure.filter(~F.coalesce(held_out, F.lit(False))).select("doc_id", F.col("label").cast("double").alias("label")), "label", per_class)
     measured = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", text_statistics(F.col("text")).alias("s"))
-    rows = measured.select("label", "s.*").coalesce(2).persist()
+    rows = measured.select("label", "s.*").repartition(2).persist()
     try:
         sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
         if len(sizes) < 2:
