@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from staylens.operators.market import PRICE_CAP
-from staylens.operators.star import STAR_CTES
 
 HISTOGRAM_BINS = 40
 KDE_POINTS = 200
@@ -189,11 +188,11 @@ def price_outliers(enriched: DataFrame, box_stats: DataFrame, cap: float = PRICE
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# Reference SQL (DuckDB) over the raw tables and the star schema's, used to test the operators above.
 # ---------------------------------------------------------------------------
 
-_PRICES_CTE = f"""{STAR_CTES},
-prices AS (SELECT listing_price AS price, room_type FROM enriched_listings WHERE listing_price < 800)"""
+_PRICES_CTE = """
+WITH prices AS (SELECT listing_price AS price, room_type FROM enriched_listings WHERE listing_price < 800)"""
 
 PRICE_HISTOGRAM_SQL = f"""{_PRICES_CTE},
 s AS (SELECT min(price) AS lo0, max(price) AS hi0, count(price) AS n FROM prices),

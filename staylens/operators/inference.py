@@ -32,7 +32,6 @@ from pyspark.sql.types import (
 )
 
 from staylens.functions.special import dagostino_pearson, f_upper_p, t_quantile, t_two_sided_p
-from staylens.operators.star import STAR_CTES
 
 GROUP_LABELS = ("Entire home/apt", "Private room")
 PREDICTORS = ("accommodates", "bedrooms", "beds")
@@ -403,11 +402,11 @@ def statistical_analysis(cases: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# Reference SQL (DuckDB) over the raw tables and the star schema's, used to test the operators above.
 # ---------------------------------------------------------------------------
 
-_CASES_CTE = f"""{STAR_CTES},
-cases AS (SELECT listing_id, listing_price AS price, room_type, accommodates, bedrooms, beds
+_CASES_CTE = """
+WITH cases AS (SELECT listing_id, listing_price AS price, room_type, accommodates, bedrooms, beds
           FROM enriched_listings
           WHERE listing_price IS NOT NULL AND accommodates IS NOT NULL
             AND bedrooms IS NOT NULL AND beds IS NOT NULL)"""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.rounding import round_half_up
-from staylens.operators.star import STAR_CTES
 
 PRICE_CAP = 800.0
 MAP_PRICE_LIMIT = 1000.0
@@ -145,7 +144,7 @@ def neighbourhood_coverage(enriched: DataFrame, neighbourhoods: DataFrame) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# Reference SQL (DuckDB) over the raw tables and the star schema's, used to test the operators above.
 # ---------------------------------------------------------------------------
 
 _MEAN_PERCENT_SQL = (
@@ -153,7 +152,7 @@ _MEAN_PERCENT_SQL = (
     "/ count(occupancy_rate)) / 100"
 )
 
-MARKET_KPIS_SQL = f"""{STAR_CTES}
+MARKET_KPIS_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_listings,
        round(avg(listing_price) * 100) / 100 AS avg_price,
        {_MEAN_PERCENT_SQL} AS avg_occupancy,
@@ -161,11 +160,11 @@ SELECT CAST(count(*) AS BIGINT) AS total_listings,
 FROM enriched_listings
 """
 
-DISTINCT_HOSTS_SQL = f"""{STAR_CTES}
+DISTINCT_HOSTS_SQL = """
 SELECT CAST(count(DISTINCT host_id) AS BIGINT) AS unique_hosts FROM enriched_listings
 """
 
-MARKET_OVERVIEW_SQL = f"""{STAR_CTES}
+MARKET_OVERVIEW_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_listings,
        CAST(count(DISTINCT host_id) AS BIGINT) AS unique_hosts,
        round(avg(listing_price) * 100) / 100 AS avg_price,
@@ -174,7 +173,7 @@ SELECT CAST(count(*) AS BIGINT) AS total_listings,
 FROM enriched_listings
 """
 
-MARKET_DRILLDOWN_SQL = f"""{STAR_CTES}
+MARKET_DRILLDOWN_SQL = f"""
 SELECT CASE grouping(neighbourhood, room_type) WHEN 3 THEN 'market' WHEN 2 THEN 'room_type'
             WHEN 1 THEN 'neighbourhood' ELSE 'neighbourhood_room_type' END AS level,
        neighbourhood, room_type, count(*) AS total_listings, count(DISTINCT host_id) AS unique_hosts,
@@ -183,7 +182,7 @@ SELECT CASE grouping(neighbourhood, room_type) WHEN 3 THEN 'market' WHEN 2 THEN
 FROM enriched_listings GROUP BY CUBE (neighbourhood, room_type)
 """
 
-NEIGHBOURHOOD_RANKING_SQL = f"""{STAR_CTES}
+NEIGHBOURHOOD_RANKING_SQL = f"""
 SELECT neighbourhood, CAST(count(*) AS BIGINT) AS listing_count,
        round(avg(listing_price) * 100) / 100 AS avg_price,
        {_MEAN_PERCENT_SQL} AS average_occupancy_rate,
@@ -192,27 +191,27 @@ FROM enriched_listings GROUP BY neighbourhood
 ORDER BY avg_price DESC NULLS LAST, neighbourhood ASC NULLS LAST
 """
 
-DAILY_AVG_PRICE_SQL = f"""{STAR_CTES}
+DAILY_AVG_PRICE_SQL = """
 SELECT date, avg(price) AS avg_price FROM fact_calendar GROUP BY date ORDER BY date NULLS LAST
 """
 
-DAILY_OCCUPANCY_SQL = f"""{STAR_CTES}
+DAILY_OCCUPANCY_SQL = """
 SELECT date, CAST(count(*) AS BIGINT) AS nights, CAST(sum(occupied) AS BIGINT) AS occupied_nights,
        CAST(sum(occupied) AS DOUBLE) / count(*) AS occupancy
 FROM fact_calendar GROUP BY date ORDER BY date NULLS LAST
 """
 
-PRICE_CAP_SQL = f"""{STAR_CTES}
+PRICE_CAP_SQL = """
 SELECT listing_price AS price, room_type, neighbourhood FROM enriched_listings WHERE listing_price < 800
 """
 
-MAP_POINTS_SQL = f"""{STAR_CTES}
+MAP_POINTS_SQL = """
 SELECT latitude, longitude, listing_price AS price, room_type FROM enriched_listings
 WHERE listing_price < 1000 AND listing_price BETWEEN 50 AND 400
 """
 
-NEIGHBOURHOOD_COVERAGE_SQL = f"""{STAR_CTES},
-counts AS (SELECT neighbourhood, count(*) AS listing_count FROM enriched_listings GROUP BY neighbourhood)
+NEIGHBOURHOOD_COVERAGE_SQL = """
+WITH counts AS (SELECT neighbourhood, count(*) AS listing_count FROM enriched_listings GROUP BY neighbourhood)
 SELECT coalesce(n.neighbourhood, c.neighbourhood) AS neighbourhood,
        n.neighbourhood IS NOT NULL AS in_lookup,
        CAST(coalesce(c.listing_count, 0) AS BIGINT) AS listing_count

@@ -19,7 +19,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from staylens.operators.cleaning import CITY_BOX
 from staylens.operators.partitioning import cached_for_iteration
-from staylens.operators.star import STAR_CTES
 
 # The price model's features, in the order the model reads them.
 FEATURES = ("latitude", "longitude", "accommodates", "bedrooms", "beds")
@@ -34,6 +33,8 @@ FOLDS = 5
 # penalty on leaf values; without a leaf-size floor, depth-6 trees at rate 0.3
 # memorise noise. A row count, not a share, lets the trees gain detail with the data.
 MIN_LEAF_ROWS = 100
+# Tables too small for leaves of that size get trees of so many leaves.
+LEAST_LEAVES = 4
 
 # Input limits of a price request: whole numbers in these inclusive ranges.
 REQUEST_LIMITS = {"accommodates": (1, 16), "bedrooms": (1, 10), "beds": (1, 16)}
@@ -99,9 +100,15 @@ def training_frame(df: DataFrame) -> DataFrame:
     return cached_for_iteration(df)
 
 
-def fit_price_model(features: DataFrame, **params) -> PipelineModel:
+def leaf_rows(rows: int) -> int:
+    """The least rows of a tree leaf for a table of so many rows: fewer on small tables, which could not be split otherwise."""
+    return max(1, min(MIN_LEAF_ROWS, rows // LEAST_LEAVES))
+
+
+def fit_price_model(features: DataFrame, min_leaf_rows: int | None = None, **params) -> PipelineModel:
     """Fit the price pipeline on ln(price). Tree growth checkpoints every 10 rounds to cap lineage."""
-    return price_model(**params).fit(features.select(*FEATURES, "label"))
+    floor = min_leaf_rows or leaf_rows(features.count())
+    return price_model(min_leaf_rows=floor, **params).fit(features.select(*FEATURES, "label"))
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -120,10 +127,13 @@ IMPORTANCE_SCHEMA = StructType([StructField("feature", StringType()), StructFiel
 
 
 def feature_importance(spark, model: PipelineModel) -> DataFrame:
-    """Normalised split-gain importance per feature, ascending (ties by name)."""
+    """Normalised split-gain importance per feature, ascending (ties by name).
+
+    The five sum to 1; where no tree splits, as with equal rows, all have the same.
+    """
     vector = model.stages[-1].featureImportances.toArray()
     total = float(vector.sum())
-    rows = [(name, float(v) / total if total > 0 else 0.0) for name, v in zip(model_features(model), vector)]
+    rows = [(name, float(v) / total if total > 0 else 1 / len(vector)) for name, v in zip(model_features(model), vector)]
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA).orderBy("importance", "feature")
 
 
@@ -240,10 +250,10 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# Reference SQL (DuckDB) over the raw tables and the star schema's, used to test the operators above.
 # ---------------------------------------------------------------------------
 
-PRICE_FEATURES_SQL = f"""{STAR_CTES}
+PRICE_FEATURES_SQL = """
 SELECT listing_id, latitude, longitude,
        CAST(trunc(accommodates) AS BIGINT) AS accommodates, CAST(trunc(bedrooms) AS BIGINT) AS bedrooms,
        CAST(trunc(beds) AS BIGINT) AS beds, listing_price AS price, ln(listing_price) AS label,
@@ -253,7 +263,7 @@ WHERE listing_price IS NOT NULL AND accommodates IS NOT NULL AND bedrooms IS NOT
   AND occupancy_rate IS NOT NULL AND estimated_revenue IS NOT NULL
 """
 
-KFOLD_ASSIGN_SQL = f"""{STAR_CTES}
+KFOLD_ASSIGN_SQL = """
 SELECT listing_id,
        CAST(CAST(('0x' || substr(md5('42:' || CAST(listing_id AS VARCHAR)), 1, 8)) AS BIGINT) % 5 AS INTEGER) AS fold
 FROM enriched_listings

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import parse_currency, parse_ymd_date
 from staylens.operators.cleaning import duck_currency, duck_ymd_date, within_city_box
 from staylens.operators.pricing import VALIDATE_SCORING_ROWS_SQL, request_is_valid
-from staylens.operators.star import STAR_CTES
 
 CALENDAR_NIGHTS = 365
 
@@ -107,11 +106,11 @@ def rescraped_listings(listings: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# Reference SQL (DuckDB) over the raw tables and the star schema's, used to test the operators above.
 # ---------------------------------------------------------------------------
 
-CALENDAR_COVERAGE_SQL = f"""{STAR_CTES},
-per_listing AS (
+CALENDAR_COVERAGE_SQL = """
+WITH per_listing AS (
   SELECT listing_id, count(*) AS calendar_rows, count(DISTINCT date) AS distinct_nights,
          min(date) AS first_night, max(date) AS last_night
   FROM calendar_clean GROUP BY listing_id),
@@ -177,8 +176,8 @@ def host_portfolio(enriched: DataFrame) -> DataFrame:
     ).orderBy(F.desc("listings"), F.asc("host_id"))
 
 
-HOST_PORTFOLIO_SQL = f"""{STAR_CTES},
-hosted AS (
+HOST_PORTFOLIO_SQL = """
+WITH hosted AS (
   SELECT host_id, listing_id, min(neighbourhood) AS neighbourhood, avg(listing_price) AS listing_price,
          avg(estimated_revenue) / count(*) AS estimated_revenue
   FROM enriched_listings WHERE host_id IS NOT NULL GROUP BY host_id, listing_id)

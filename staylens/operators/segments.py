@@ -16,7 +16,7 @@ CLUSTER_INPUTS = ("price", "accommodates", "occupancy_rate", "estimated_revenue"
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_INPUTS)
 CLUSTERS = 3
 STARTS = 10
-# A run that needs this many has not settled, which is an error.
+# A run that needs this many has not settled.
 MAX_ITERATIONS = 300
 SEED = 42
 
@@ -58,17 +58,17 @@ def fit_kmeans(
     """Best of `starts` seeded k-means|| runs by within-cluster sum of squares.
 
     Each run iterates until no centre moves by more than 1e-12, so its final
-    centres are the means of the points assigned to them. Runs that leave a
-    cluster empty lose to runs that fill all k. The runs are independent jobs
-    and share one cached copy of the points, sized for repeated scans.
+    centres are the means of the points assigned to them. Runs that have not settled
+    lose to runs that have, and runs that leave a cluster empty to runs that fill all k.
+    The runs are independent jobs and share one cached copy of the points, in which
+    equal points are one point with their number as its weight.
     """
-    data = cached_for_iteration(_assembled(points).select("features"))
+    folded = points.groupBy(*Z_COLUMNS).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    data = cached_for_iteration(_assembled(folded).select("features", "weight"))
 
     def run(i: int) -> KMeansModel:
-        model = KMeans(k=k, seed=seed + i, maxIter=MAX_ITERATIONS, tol=1e-12, featuresCol="features").fit(data)
-        if model.summary.numIter >= MAX_ITERATIONS:
-            raise RuntimeError(f"k-means has not settled after {MAX_ITERATIONS} iterations")
-        return model
+        start = KMeans(k=k, seed=seed + i, maxIter=MAX_ITERATIONS, tol=1e-12, featuresCol="features", weightCol="weight")
+        return start.fit(data)
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism or min(starts, 8)) as pool:
@@ -78,7 +78,7 @@ def fit_kmeans(
 
     def rank(m: KMeansModel):
         filled = sum(1 for s in m.summary.clusterSizes if s > 0)
-        return (-filled, m.summary.trainingCost)
+        return (-filled, m.summary.numIter >= MAX_ITERATIONS, m.summary.trainingCost)
 
     return min(models, key=rank)
 

@@ -112,25 +112,7 @@ def ensure_star_schema(raw: RawTables, store: TableStore) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables: the tables each job must leave.
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
 # ---------------------------------------------------------------------------
 
 NEIGHBOURHOODS_COPY_SQL = "SELECT neighbourhood, neighbourhood_group FROM neighbourhoods"
-
-_STAR_COUNTS = """
-SELECT 'dim_hosts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({dim_hosts})
-UNION ALL SELECT 'dim_listings', CAST(count(*) AS BIGINT) FROM enriched_listings
-UNION ALL SELECT 'fact_calendar', CAST(count(*) AS BIGINT) FROM fact_calendar
-""".format(dim_hosts=star.DIM_HOSTS_SQL)
-
-STAR_TABLE_COUNTS_SQL = star.STAR_CTES + _STAR_COUNTS
-
-REBUILD_TABLE_COUNTS_SQL = (
-    star.STAR_CTES
-    + _STAR_COUNTS
-    + """
-UNION ALL SELECT 'listings_clean', CAST(count(*) AS BIGINT) FROM listings_clean
-UNION ALL SELECT 'calendar_clean', CAST(count(*) AS BIGINT) FROM calendar_clean
-UNION ALL SELECT 'neighbourhoods', CAST(count(*) AS BIGINT) FROM neighbourhoods
-"""
-)

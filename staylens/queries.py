@@ -22,6 +22,7 @@ from staylens.operators import (
     inference,
     market,
     nights,
+    peers,
     pricing,
     quality,
     segments,
@@ -560,3 +561,16 @@ def stored_market_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures by neighbourhood and room type from the stored star schema, without a rebuild."""
     _, dim = _stored_dimension(spark, source_dir)
     return market.market_drilldown(dim)
+
+
+# --- price guides ----------------------------------------------------------------------------
+
+
+def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listing's price next to that of its ten nearest listings of the same room type and guest count."""
+    return peers.comparable_listings(Inputs(spark, source_dir).listings_clean())
+
+
+def amenity_premiums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per amenity, how many listings offer it and how much dearer they are than like listings."""
+    return peers.amenity_premiums(Inputs(spark, source_dir).listings_clean())

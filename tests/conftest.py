@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from staylens.config import build_session
+from tests.star_tables import register_star_tables
 
 TABLES = ("listings", "listing_calendar", "neighbourhoods", "scoring_requests", "listing_snapshots")
 
@@ -29,10 +30,11 @@ def spark():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def dataset(request):
-    """A landed dataset folder and a DuckDB connection with its tables as views."""
+    """A landed dataset folder and a DuckDB connection with its tables and its star schema as views."""
     folder = data_dir(request.param)
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    register_star_tables(con)
     yield folder, con
     con.close()

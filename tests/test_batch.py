@@ -11,9 +11,9 @@ from tests.frames import assert_same_rows
 CASES = [
     ("clean_listings", q.clean_listings, cleaning.CLEAN_LISTINGS_SQL),
     ("clean_calendar", q.clean_calendar, cleaning.CLEAN_CALENDAR_SQL),
-    ("dim_hosts", q.dim_hosts, star.HOST_DIMENSION_SQL),
-    ("fact_calendar", q.fact_calendar, star.CALENDAR_FACT_SQL),
-    ("enrich_listings", q.enrich_listings, star.ENRICHED_LISTINGS_SQL),
+    ("dim_hosts", q.dim_hosts, "FROM dim_hosts"),
+    ("fact_calendar", q.fact_calendar, "FROM fact_calendar"),
+    ("enrich_listings", q.enrich_listings, "FROM enriched_listings"),
 ]
 
 
@@ -32,9 +32,9 @@ def test_rebuild_twice_gives_one_clean_run(spark, dataset):
         "listings_clean": con.sql(f"SELECT count(*) FROM ({cleaning.CLEAN_LISTINGS_SQL})").fetchall()[0][0],
         "calendar_clean": con.sql("SELECT count(*) FROM listing_calendar").fetchall()[0][0],
         "neighbourhoods": con.sql("SELECT count(*) FROM neighbourhoods").fetchall()[0][0],
-        "dim_hosts": con.sql(f"SELECT count(*) FROM ({star.HOST_DIMENSION_SQL})").fetchall()[0][0],
-        "dim_listings": con.sql(f"SELECT count(*) FROM ({star.ENRICHED_LISTINGS_SQL})").fetchall()[0][0],
-        "fact_calendar": con.sql(f"SELECT count(*) FROM ({star.CALENDAR_FACT_SQL})").fetchall()[0][0],
+        "dim_hosts": con.sql("SELECT count(*) FROM (FROM dim_hosts)").fetchall()[0][0],
+        "dim_listings": con.sql("SELECT count(*) FROM (FROM enriched_listings)").fetchall()[0][0],
+        "fact_calendar": con.sql("SELECT count(*) FROM (FROM fact_calendar)").fetchall()[0][0],
     }
     assert first == expected
     store = TableStore.for_dataset(spark, folder)

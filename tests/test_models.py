@@ -187,3 +187,47 @@ def test_standardize_constant_column_is_zero(spark):
     sd = np.std([1, 2, 4, 9])
     assert sd == pytest.approx(3.082207, rel=1e-6)
     np.testing.assert_allclose(z["z_price"], (np.array([1, 2, 4, 9]) - 4) / sd)
+
+
+def test_price_model_splits_small_tables(spark):
+    rows = pricing.training_frame(q.price_features(spark, data_dir("sf0.001")))
+    model = pricing.fit_price_model(rows, trees=20)
+    missed = model.transform(rows).agg(F.avg(F.abs(F.col("price") - F.exp("prediction")))).first()[0]
+    assert missed < 0.95 * pricing.constant_errors(rows)["mae"]
+    assert pricing.feature_importance(spark, model).agg(F.sum("importance")).first()[0] == pytest.approx(1)
+    assert pricing.leaf_rows(1) == 1 and pricing.leaf_rows(10**9) == pricing.MIN_LEAF_ROWS
+
+
+def test_importances_of_equal_rows_are_equal(spark):
+    rows = spark.createDataFrame([(52.5, 5.0, 2, 1, 1, 4.0)] * 3, "latitude double, longitude double, accommodates long, bedrooms long, beds long, label double")
+    shares = pricing.feature_importance(spark, pricing.fit_price_model(rows, trees=2)).collect()
+    assert [r["importance"] for r in shares] == [0.2] * 5
+
+
+CLUSTERED = "listing_id long, price double, accommodates long, occupancy_rate double, estimated_revenue double, cluster int"
+
+
+def test_profiles_labels_and_points_of_hand_made_clusters(spark):
+    rows = [
+        (1, 900.0, 6, 0.5, 1000.0, 0), (2, 700.0, 4, 1.0, 3000.0, 0), (3, 50.0, 2, 0.25, 10.0, 1),
+        (4, 100.0, 2, 0.0, 0.0, 2), (5, 200.0, 3, 0.5, 20.0, 2), (6, 799.99, 3, 1.0, 40.0, 2), (7, 800.0, 8, 0.5, 60.0, 2),
+    ]
+    clustered = spark.createDataFrame(rows, CLUSTERED)
+    profiles = segments.segment_profiles(clustered)
+    assert {r["cluster"]: tuple(r)[1:] for r in profiles.collect()} == {
+        0: (2, 800.0, 5.0, 0.75, 2000.0), 1: (1, 50.0, 2.0, 0.25, 10.0), 2: (4, pytest.approx(474.9975), 4.0, 0.5, 30.0),
+    }
+    assert {r["cluster"]: r["label"] for r in segments.segment_labels(profiles).collect()} == {
+        1: "Budget Segment", 2: "Mid-Tier Entire Homes", 0: "Premium / Commercial Listings",
+    }
+    points = sorted(map(tuple, segments.segment_points(clustered).collect()))
+    assert points == [(50.0, 0.25, 1), (100.0, 0.0, 2), (200.0, 0.5, 2), (700.0, 1.0, 0), (799.99, 1.0, 2)]
+
+
+def test_kmeans_counts_equal_points_and_outlives_unsettled_starts(spark, monkeypatch):
+    points = [(0.0, 0.0)] * 50 + [(1.0, 0.0)] * 2 + [(10.0, 0.0)] * 7 + [(20.0, 1.0)]
+    frame = spark.createDataFrame([(k, x, y, 0.0, 0.0) for k, (x, y) in enumerate(points)], "listing_id long, " + ", ".join(f"{c} double" for c in segments.Z_COLUMNS))
+    centres = sorted(tuple(c[:2]) for c in segments.fit_kmeans(frame, starts=4).clusterCenters())
+    assert centres == [pytest.approx((2 / 52, 0.0)), pytest.approx((10.0, 0.0)), pytest.approx((20.0, 1.0))]
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    assert len(segments.fit_kmeans(frame, starts=2).clusterCenters()) == 3

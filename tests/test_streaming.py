@@ -112,7 +112,7 @@ def test_stream_queries_equal_batch_results(spark, dataset):
     folder, con = dataset
     assert_same_rows(q.calendar_stream_clean(spark, folder).toPandas(), con.sql(cleaning.CLEAN_CALENDAR_SQL).df())
     assert_same_rows(
-        q.calendar_stream_listing_occupancy(spark, folder).toPandas(), con.sql(star.LISTING_AGGREGATES_SQL).df()
+        q.calendar_stream_listing_occupancy(spark, folder).toPandas(), con.sql("FROM listing_aggregates").df()
     )
     assert_same_rows(
         q.calendar_stream_daily_price(spark, folder).toPandas(), con.sql(market.DAILY_AVG_PRICE_SQL).df(),
