@@ -10,7 +10,7 @@ share one, so a text falls into pieces of windows with a common anchor.
 2. The other pieces are cut out of the texts. Of pieces with equal content only a
    task's first goes on; the windows of its copies all start earlier elsewhere.
 3. An anchor with very many different pieces would fill one shard. Its pieces fall into
-   single windows, each anchored by a hash of the whole window.
+   single windows, each of which goes to a shard by a digest of the whole window.
 4. Pieces meet in shards by their anchor. A matcher compares the windows within a
    shard and returns the spans that start earlier in another place.
 
@@ -35,12 +35,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
-from staylens.llm.texts import WHITE, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
+from staylens.llm.texts import WHITE, mix, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
 
 # Units in a shard, on average.
 SHARD_UNITS = 1_000_000
-# Different pieces that may meet by one anchor.
+# Different pieces that may meet by one anchor, counted in each block of texts.
 CROWD = 50_000
+_DIGEST_BYTES = 16
 BLOCK_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
 # Spark's setting that removes a query's shuffle files when it ends.
@@ -66,10 +67,10 @@ class Windows:
 
 
 def anchored_pieces(codes: np.ndarray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """(anchor hash, first window, number of windows) of each piece, in order."""
+    """(anchor hash, first window, number of windows, hash of both ends) of each piece, in order."""
     n = len(codes) - windows.width + 1
     if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams = run_hashes(codes, windows.gram)
     # Smallest gram of every window by doubling; the leftmost of equal ones.
     least, at, size, span = grams, np.arange(len(grams)), 1, windows.width - windows.gram + 1
@@ -82,7 +83,9 @@ def anchored_pieces(codes: np.ndarray, offsets: np.ndarray, windows: Windows) ->
     valid = np.arange(n) + windows.width <= ends
     first = valid & np.append(True, ~valid[:-1] | (at[1:] != at[:-1]))
     starts = np.flatnonzero(first)
-    return least[starts], starts, np.add.reduceat(valid.astype(np.int64), starts) if len(starts) else starts
+    counts = np.add.reduceat(valid.astype(np.int64), starts) if len(starts) else starts
+    ends = mix(grams[starts] ^ least[starts]) ^ grams[starts + counts - 1 + windows.width - windows.gram]
+    return least[starts], starts, counts, mix(ends + counts.astype(np.uint64))
 
 
 def _find_pieces(windows: Windows) -> Callable:
@@ -91,45 +94,27 @@ def _find_pieces(windows: Windows) -> Callable:
             done = 0
             for data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
                 codes, units = windows.codes(data, offsets)
-                anchors, starts, counts = anchored_pieces(codes, units, windows)
+                anchors, starts, counts, ends = anchored_pieces(codes, units, windows)
+                fresh = np.zeros(len(starts), np.int64)
+                fresh[np.unique(ends, return_index=True)[1]] = 1
                 text = np.searchsorted(units, starts, "right") - 1
                 own = batch.select(["id", "copy"]).take(pa.array(text + done))
                 span = (starts - units[text]) * _SPAN + counts
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(anchors.view(np.int64)), pa.array(span)], names=["id", "copy", "anchor", "span"])
+                columns = [*own.columns, pa.array(anchors.view(np.int64)), pa.array(span), pa.array(fresh)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "copy", "anchor", "span", "fresh"])
                 done += len(offsets) - 1
 
     return find
 
 
-def _piece_hashes(windows: Windows, wide: np.ndarray | None = None) -> Callable:
-    """Anchor and the hashes of the first and last window of each piece; together these two cover it.
-
-    With wide, an array of anchors: each window of their pieces as a piece of its own, its hash as the anchor.
-    """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
-                codes, units = windows.codes(data, offsets)
-                hashes = run_hashes(codes, windows.width).view(np.int64)
-                own = batch["spans"].slice(done, len(offsets) - 1)
-                text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-                anchor, span = (own.flatten().field(c).to_numpy() for c in ("anchor", "span"))
-                if wide is not None:
-                    chosen = np.isin(anchor, wide)
-                    text, span = text[chosen], span[chosen]
-                start, count = np.divmod(span, _SPAN)
-                if wide is None:
-                    at = units[text] + start
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, hashes[at], hashes[at + count - 1])], names=["anchor", "head", "tail"])
-                else:
-                    text, start = np.repeat(text, count), np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    ids = batch.select(["id", "copy"]).take(pa.array(text + done))
-                    yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(hashes[units[text] + start]), pa.array(start * _SPAN + 1)], names=["id", "copy", "anchor", "span"])
-                done += len(offsets) - 1
-
-    return find
+def _parts(pieces: list[dict], shards: int) -> Iterator[tuple[int, int, int, bool]]:
+    """(first window, number of windows, shard, crowded) of a text's pieces, in order; those of crowded anchors window by window."""
+    for piece in sorted(pieces, key=itemgetter("span")):
+        start, count = divmod(piece["span"], _SPAN)
+        if piece["crowded"]:
+            yield from ((start + k, 1, 0, True) for k in range(count))
+        else:
+            yield start, count, piece["anchor"] % shards, False
 
 
 def _cut_pieces(windows: Windows, shards: int) -> Callable:
@@ -143,13 +128,11 @@ def _cut_pieces(windows: Windows, shards: int) -> Callable:
                 spans = batch["spans"].slice(done, len(offsets) - 1).to_pylist()
                 for k, (text, own) in enumerate(zip(text_bytes(data, offsets), spans), done):
                     units, known = text.split() if windows.words else text, False
-                    for piece in sorted(own, key=itemgetter("span")):
-                        start, count = divmod(piece["span"], _SPAN)
+                    for start, count, shard, crowded in _parts(own, shards):
                         last = start + count + windows.width - 1
                         content = b" ".join(units[start:last]) if windows.words else units[start:last]
-                        shard = piece["anchor"] % shards
                         # A copy of an earlier piece of this task needs no more search; any shard can pass it on.
-                        digest = hashlib.blake2b(content, digest_size=16).digest()
+                        digest = hashlib.blake2b(content, digest_size=_DIGEST_BYTES).digest()
                         if earliest.setdefault(digest, (ids[k], start)) < (ids[k], start):
                             if known and start <= rows[-1][3]:
                                 rows[-1] = (*rows[-1][:3], last, *rows[-1][4:])
@@ -157,6 +140,8 @@ def _cut_pieces(windows: Windows, shards: int) -> Callable:
                             shard, content = (ids[k] + start) % shards, None
                         else:
                             earliest[digest] = ids[k], start
+                            if crowded:
+                                shard, content = int.from_bytes(digest[:7]) % shards, digest
                         known = content is None
                         rows.append((ids[k], copies[k], start, last, shard, content))
                 if rows:
@@ -173,7 +158,8 @@ def _match(windows: Windows, matcher: Callable) -> Callable:
         new = group[~known].sort_values(["id", "first", "copy"], kind="stable").drop_duplicates(["id", "first", "copy"])
         # Copies from different tasks: all but the first lie in windows that start earlier.
         copied = new["content"].duplicated()
-        copies, new = new.loc[copied, ["id", "copy", "first", "last"]], new[~copied]
+        # Of single windows only the digest is here, which has told all there is to know.
+        copies, new = new.loc[copied, ["id", "copy", "first", "last"]], new[~copied & (new["content"].str.len() > _DIGEST_BYTES)]
         piece, first, last = matcher(new["content"].tolist(), windows.width)
         start = new["first"].to_numpy()[piece]
         found = new[["id", "copy"]].iloc[piece].assign(first=start + first, last=start + last)
@@ -194,27 +180,12 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
 
 
 def _repeated_pieces(pieces: DataFrame) -> DataFrame:
-    """The pieces of each text whose anchors occur more than once; crowded marks anchors of very many pieces."""
-    repeated = pieces.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > CROWD).alias("crowded"))
-    return pieces.join(repeated, "anchor").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "span", "crowded")).alias("spans"))
-
-
-def _spread_crowds(texts: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
-    """The spans, with single windows for the pieces of anchors that have very many different ones.
-
-    Equal pieces do not count: of these each task passes on only its first.
-    """
-    crowded = spans.select("id", "copy", F.filter("spans", lambda s: s.crowded).alias("spans")).filter("size(spans) > 0")
-    crowded = texts.select("id", "copy", "text").join(crowded, ["id", "copy"])
-    pieces = crowded.mapInArrow(_piece_hashes(windows), "anchor long, head long, tail long")
-    different = pieces.groupBy("anchor").agg(F.countDistinct("head", "tail").alias("n")).filter(F.col("n") > CROWD)
-    wide = [r.anchor for r in different.collect()]
-    if not wide:
-        return spans
-    single = crowded.mapInArrow(_piece_hashes(windows, np.array(wide)), "id long, copy long, anchor long, span long")
-    rest = spans.select("id", "copy", F.filter("spans", lambda s: ~s.anchor.isin(wide)).alias("rest"))
-    both = rest.join(_repeated_pieces(single), ["id", "copy"], "left")
-    return both.select("id", "copy", F.when(F.col("spans").isNull(), F.col("rest")).otherwise(F.concat("rest", "spans")).alias("spans")).checkpoint()
+    """The pieces of each text whose anchors occur more than once; crowded marks anchors of very many different pieces."""
+    counts = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("fresh").alias("fresh")).filter("n > 1")
+    # Joined by a hash of the anchor, both sides are shuffled for the join, and Spark can split an anchor that fills a partition.
+    repeated = counts.select(F.xxhash64("anchor").alias("key"), (F.col("fresh") > CROWD).alias("crowded"))
+    found = pieces.select("id", "copy", "anchor", "span", F.xxhash64("anchor").alias("key")).join(repeated, "key")
+    return found.groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "span", "crowded")).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> DataFrame:
@@ -234,10 +205,8 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable) -> Data
         "text",
     )
     with _shuffles_removed(docs.sparkSession):
-        pieces = texts.select("id", "copy", "text").mapInArrow(_find_pieces(windows), "id long, copy long, anchor long, span long")
+        pieces = texts.select("id", "copy", "text").mapInArrow(_find_pieces(windows), "id long, copy long, anchor long, span long, fresh long")
         spans = _repeated_pieces(pieces).checkpoint()
-        if spans.filter(F.exists("spans", lambda s: s.crowded)).limit(1).count():
-            spans = _spread_crowds(texts, spans, windows)
     units = spans.select(F.explode("spans").alias("s")).agg(F.sum(F.col("s.span") % _SPAN + windows.width)).first()[0] or 0
     shards = -(-units // SHARD_UNITS) or 1
 

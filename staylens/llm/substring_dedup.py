@@ -1,10 +1,10 @@
 """Removing repeated 20-word passages by relative Lempel-Ziv parsing.
 
 A shard of pieces (see repeats) is its own reference block: an index gives the
-earliest place of every 20-word run in it. Each piece is parsed greedily: where a run
-starts earlier in the block, the factor goes on for as long as the words at both
-places agree. The next factor begins with the first run that reaches over the end of
-the last one, so runs across a factor's boundary are looked up too.
+earliest place of every 20-word run in it. All runs are looked up at once; neighbouring
+runs that copy from the same source form one factor, which so goes on for as long as the
+words at both places agree. Runs across the boundary of two factors are looked up like
+all others. Pieces that are equal as a whole have been recognised before by a digest.
 """
 
 from __future__ import annotations

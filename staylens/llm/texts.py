@@ -7,6 +7,7 @@ one text longer than that is a block of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,14 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2**64 - 1], dtype=np.uint64)
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on from job to job and would keep the most they ever used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, offsets) of consecutive texts; a null text is an empty one. Offsets start at 0."""
     column = column.cast(pa.binary()).fill_null(b"")
@@ -36,6 +45,7 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    _give_back_memory()
 
 
 def text_bytes(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
