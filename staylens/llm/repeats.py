@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
-from staylens.llm.texts import WHITE, mix, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
+from staylens.llm.texts import WHITE, byte_run_hashes, mix, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
 
 # Units in a shard, on average.
 SHARD_UNITS = 1_000_000
@@ -43,6 +43,9 @@ SHARD_UNITS = 1_000_000
 CROWD = 50_000
 _DIGEST_BYTES = 16
 BLOCK_BYTES = 1 << 20
+# Anchors are sought in smaller blocks, which stay in the processor's cache.
+ANCHOR_BLOCK_BYTES = 1 << 18
+_UPPER = np.uint64(0xFFFFFFFF00000000)
 _NO_ID = -(1 << 63)
 # Spark's setting that removes a query's shuffle files when it ends.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,38 +64,43 @@ class Windows:
     def codes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A code for each unit, and the unit offsets of the texts."""
         if not self.words:
-            return data.astype(np.uint64), offsets
+            return data, offsets
         starts, ends, words = word_spans(data, offsets, WHITE)
         return span_hashes(data, starts, ends), words
 
+    def grams(self, codes: np.ndarray) -> np.ndarray:
+        """A hash of every gram; grams of bytes are at least eight long."""
+        return run_hashes(codes, self.gram) if self.words else byte_run_hashes(codes, self.gram)
+
 
 def anchored_pieces(codes: np.ndarray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
     """(anchor hash, first window, number of windows, hash of both ends) of each piece, in order."""
     n = len(codes) - windows.width + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = run_hashes(codes, windows.gram)
-    # Smallest gram of every window by doubling; the leftmost of equal ones.
-    least, at, size, span = grams, np.arange(len(grams)), 1, windows.width - windows.gram + 1
+    grams = windows.grams(codes)
+    # Smallest gram of every window by doubling: half of its hash, then its place, so that the leftmost of equal ones wins.
+    least, size, span = grams & _UPPER | np.arange(len(grams), dtype=np.uint64), 1, windows.width - windows.gram + 1
     while size < span:
         step = min(size, span - size)
-        right = least[step:] < least[:-step]
-        least, at = np.where(right, least[step:], least[:-step]), np.where(right, at[step:], at[:-step])
+        least = np.minimum(least[step:], least[:-step])
         size += step
+    at = (least & ~_UPPER).astype(np.int64)
     ends = np.repeat(offsets[1:], np.diff(offsets))[:n]
     valid = np.arange(n) + windows.width <= ends
     first = valid & np.append(True, ~valid[:-1] | (at[1:] != at[:-1]))
     starts = np.flatnonzero(first)
     counts = np.add.reduceat(valid.astype(np.int64), starts) if len(starts) else starts
-    ends = mix(grams[starts] ^ least[starts]) ^ grams[starts + counts - 1 + windows.width - windows.gram]
-    return least[starts], starts, counts, mix(ends + counts.astype(np.uint64))
+    anchors = grams[at[starts]]
+    ends = mix(grams[starts] ^ anchors) ^ grams[starts + counts - 1 + windows.width - windows.gram]
+    return anchors, starts, counts, mix(ends + counts.astype(np.uint64))
 
 
 def _find_pieces(windows: Windows) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
+            for data, offsets in text_blocks(batch["text"], ANCHOR_BLOCK_BYTES):
                 codes, units = windows.codes(data, offsets)
                 anchors, starts, counts, ends = anchored_pieces(codes, units, windows)
                 fresh = np.zeros(len(starts), np.int64)

@@ -116,6 +116,20 @@ def run_hashes(codes: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
+def byte_run_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of width consecutive bytes, of which there must be at least eight; eight bytes a step."""
+    n = len(data) - width + 1
+    if n < 1:
+        return np.zeros(0, np.uint64)
+    eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    whole = eights[:n] * _MULTIPLIER
+    for at in [*range(8, width - 8, 8), width - 8][: None if width > 8 else 0]:
+        whole ^= whole >> np.uint64(32)
+        whole += eights[at : at + n]
+        whole *= _MULTIPLIER
+    return mix(whole)
+
+
 def covered(starts: np.ndarray, width: int | np.ndarray, n: int) -> np.ndarray:
     """Flags of the n positions that lie in a span of the given width from one of the starts."""
     steps = np.zeros(n + 1, dtype=np.int64)
