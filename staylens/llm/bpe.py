@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from staylens.llm.texts import text_blocks, text_bytes
 
-# Words a worker remembers (about 30 MB); beyond that it starts afresh.
-REMEMBERED_WORDS = 150_000
+# Memory for the words that a worker remembers; beyond that it starts afresh. A word takes its letters, its ids and so much more.
+REMEMBERED_BYTES = 32 << 20
+_WORD_BYTES = 200
 # Longer words keep their merges in a heap.
 SHORT_WORD = 60
 BLOCK_BYTES = 1 << 20
@@ -92,6 +93,7 @@ class ByteBPE:
         self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         # Token ids as 32-bit numbers, by word or by words without white space between them.
         self.words: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.size + right
@@ -186,13 +188,17 @@ class ByteBPE:
         border = np.flatnonzero(owner[1:] == owner[:-1])
         for k in set(owner[border[~self.apart(flat[border], flat[border + 1])]].tolist()):
             cuts[k] = self.merge(new[k].encode())
-        self.words.update((w, array("i", cut).tobytes()) for w, cut in zip(new, cuts))
-        self.words.update((c, b"".join([self.words[p] for p in parts])) for c, parts in split.items() if len(parts) > 1)
+        known = {w: array("i", cut).tobytes() for w, cut in zip(new, cuts)}
+        self.words.update(known)
+        known.update((c, b"".join([self.words[p] for p in parts])) for c, parts in split.items() if len(parts) > 1)
+        self.words.update(known)
+        self.remembered += _WORD_BYTES * len(known) + sum(map(len, known)) + sum(map(len, known.values()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; special tokens spelt out in a text count as such."""
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.remembered > REMEMBERED_BYTES:
             self.words.clear()
+            self.remembered = 0
         found = [self._special.findall(text) for text in texts]
         parts = [_CHUNK.findall(text) if not f else [_CHUNK.findall(x) for x in self._special.split(text)] for text, f in zip(texts, found)]
         plain = (p if f else [p] for p, f in zip(parts, found))

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.documents import own_columns, with_text
 from staylens.llm.suffixes import suffix_array
 from staylens.llm.texts import count_by_text, cut_spans, runs, span_hashes, text_blocks, word_spans
 
@@ -231,10 +232,6 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     n_chars, where present, is brought up to date for changed texts.
     """
-    found = docs.withColumn("_found", benchmark_hits(F.col("text"), benchmark))
-    changed = F.col("_found.n_hit") > 0
-    cut = found.withColumn("_cut", cut_spans(F.col("text"), F.col("_found.starts"), F.col("_found.ends")).cast("string"))
-    new = {"text": F.when(changed, F.col("_cut")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.char_length("_cut").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumns(new).select(docs.columns)
+    found = docs.select(own_columns(docs), benchmark_hits(F.col("text"), benchmark).alias("found"))
+    cut = found.withColumn("rest", cut_spans(F.col("own.text"), F.col("found.starts"), F.col("found.ends")).cast("string"))
+    return with_text(cut, docs, F.col("found.n_hit") > 0, F.col("rest"))

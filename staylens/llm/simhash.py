@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
 from staylens.llm.components import connected_components
+from staylens.llm.documents import own_columns
 from staylens.llm.texts import text_blocks, text_bytes
 
 SHINGLE_WORDS = 3
@@ -225,9 +226,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     # 128 bits name a row by its doc_id and text; rows equal in both are copies.
-    keyed = docs.withColumns({"_a": F.xxhash64("doc_id", "text"), "_b": F.xxhash64(F.lit(1), "text", "doc_id")})
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_a", "_b")
-    _, smallest = _groups(keyed.select(order.alias("first"), simhash(F.col("text")).alias("code")))
+    keys = F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "text", "doc_id").alias("b")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys)
+    _, smallest = _groups(docs.select(order.alias("first"), simhash(F.col("text")).alias("code")))
     # The join has put equal keys together, so dropping copies needs no further shuffle.
-    kept = keyed.join(smallest.select("least._a", "least._b"), ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"])
-    return kept.select(docs.columns)
+    keyed = docs.select(own_columns(docs), *keys)
+    kept = keyed.join(smallest.select("least.a", "least.b"), ["a", "b"], "left_semi").dropDuplicates(["a", "b"])
+    return kept.select("own.*")

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.documents import with_text
 from staylens.llm.repeats import Windows, repeated_spans, without_spans
 from staylens.llm.suffixes import common_prefixes, suffix_array
 from staylens.llm.texts import run_hashes
@@ -89,11 +90,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     brought up to date.
     """
     found = repeated_spans(docs, PASSAGE, match_passages)
-    cut = found.withColumn("r", F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), words=False, characters=True)))
-    rest = F.col("r.kept").cast("string")
-    changed = F.coalesce(F.col("r.n_removed") > 0, F.lit(False))
-    cut = cut.select("own.*", F.when(changed, rest).otherwise(F.col("text")).alias("text"), changed.alias("_changed"))
-    if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("_changed"), length).otherwise(F.col("n_chars")))
-    return cut.filter("not _changed or text <> ''").select(docs.columns)
+    cut = F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), words=False, characters=True))
+    cut = found.select(F.col("own").withField("text", F.col("text")).alias("own"), cut.alias("r"))
+    cut = cut.select("own", F.coalesce(F.col("r.n_removed") > 0, F.lit(False)).alias("changed"), F.col("r.kept").cast("string").alias("rest"))
+    return with_text(cut.filter("not changed or rest <> ''"), docs, F.col("changed"), F.col("rest"))
