@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from staylens.config import storage_root
 from staylens.llm import decontamination, quality_rules, simhash, suffix_dedup
 from staylens.llm.bpe import BPEColumns
+from staylens.llm.documents import free_name, own_columns
+from staylens.sources.store import TableStore
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +42,16 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, and whether these decode to the very text."""
+    """The documents with their token ids, and whether these decode to the very text.
+
+    The new columns are token_ids, n_tokens and decodes, with an underscore added to a
+    name that the documents have already.
+    """
     bpe = BPEColumns(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text")))
-    same = F.coalesce("text", F.lit("")) == bpe.decode(F.col("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids")).withColumn("decodes", same)
+    encoded = docs.select(own_columns(docs), bpe.encode(F.col("text")).alias("ids"))
+    same = F.coalesce("own.text", F.lit("")) == bpe.decode(F.col("ids"))
+    new = {"token_ids": F.col("ids"), "n_tokens": F.size("ids"), "decodes": same}
+    return encoded.select("own.*", *(column.alias(free_name(docs, name)) for name, column in new.items()))
 
 
 STAGES = [
@@ -59,12 +66,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each stage's table is stored and read again.
 
-    The tables go to a new folder in the shared storage for each run.
+    The tables go to a new folder in the shared storage for each run. A stage's table is
+    removed once the next one is stored; the last one stays.
     """
-    root = f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}"
+    store = TableStore(spark, f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{root}/stage{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store.write_intermediate(stage(spark, docs, sf_dir), f"stage{number}")
+        if number > 1:
+            store.drop(f"stage{number - 1}")
     return docs
