@@ -46,6 +46,57 @@ def price_change_by_scrape(listings: DataFrame, snapshots: DataFrame, calendar_c
     )
 
 
+def observed_listings(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What each scrape saw of a listing: day, room type and price (NULL unless above 0), repeats kept.
+
+    is_current tells rows of the listings table, which count before snapshots of the same day.
+    """
+    price = parse_currency("price")
+    seen = F.when(price > 0, price).alias("price")
+    current = listings.select(
+        F.col("id").alias("listing_id"), F.col("last_scraped").alias("seen_on"), "room_type", seen, F.lit(True).alias("is_current")
+    )
+    earlier = snapshots.select("listing_id", F.col("scraped_on").alias("seen_on"), "room_type", seen, F.lit(False).alias("is_current"))
+    return current.unionByName(earlier)
+
+
+def one_observation_a_day(observed: DataFrame) -> DataFrame:
+    """One row per listing and day; the order and number of deliveries make no difference."""
+    row = F.max(F.struct("is_current", "room_type", "price")).alias("row")
+    return observed.groupBy("listing_id", "seen_on").agg(row).select("listing_id", "seen_on", "row.*")
+
+
+def listing_versions(observations: DataFrame) -> DataFrame:
+    """Each listing's price and room type as dated versions, from one observation per listing and day.
+
+    A version lasts over successive scrapes that saw the same. It is valid from its first
+    day up to the first day of the next one; the latest has no end, even if the listing is gone.
+    """
+    in_order = Window.partitionBy("listing_id").orderBy("seen_on")
+    seen = F.struct("room_type", "price")
+    before = F.lag(seen).over(in_order)
+    return (
+        observations.withColumn("starts", F.when(before.eqNullSafe(seen), 0).otherwise(1))
+        .withColumn("version", F.sum("starts").over(in_order))
+        .groupBy("listing_id", "version")
+        .agg(
+            F.min("seen_on").alias("valid_from"),
+            F.max("seen_on").alias("last_seen"),
+            # All rows of a version hold the same values.
+            F.first("room_type").alias("room_type"),
+            F.first("price").alias("price"),
+        )
+        .select(
+            "listing_id",
+            "valid_from",
+            F.lead("valid_from").over(Window.partitionBy("listing_id").orderBy("version")).alias("valid_to"),
+            "last_seen",
+            "room_type",
+            "price",
+        )
+    )
+
+
 def supply_turnover(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Listings present, new, returned and gone per scrape month and room type, for every pair of both.
 
@@ -136,3 +187,21 @@ SELECT month AS scrape_month, room_type, count(*) FILTER (here) AS listings,
        count(*) FILTER (NOT here AND before) AS gone_listings
 FROM grid GROUP BY ALL
 """
+
+LISTING_HISTORY_SQL = f"""
+WITH scrapes AS (
+  SELECT * REPLACE (CASE WHEN price > 0 THEN price END AS price) FROM (
+    SELECT id AS listing_id, last_scraped AS day, room_type, {duck_currency('price')} AS price, 1 AS rank FROM listings
+    UNION ALL SELECT listing_id, scraped_on, room_type, {duck_currency('price')}, 0 FROM listing_snapshots)
+  QUALIFY row_number() OVER (PARTITION BY listing_id, day ORDER BY rank DESC) = 1),
+starts AS (
+  SELECT *, lag(day) OVER w IS NULL OR room_type IS DISTINCT FROM lag(room_type) OVER w
+         OR price IS DISTINCT FROM lag(price) OVER w AS starts
+  FROM scrapes WINDOW w AS (PARTITION BY listing_id ORDER BY day)),
+versions AS (
+  SELECT listing_id, day AS valid_from, lead(day) OVER (PARTITION BY listing_id ORDER BY day) AS valid_to, room_type, price
+  FROM starts WHERE starts)
+SELECT v.listing_id, valid_from, valid_to, max(s.day) AS last_seen, v.room_type, v.price
+FROM versions v JOIN scrapes s ON s.listing_id = v.listing_id AND s.day >= valid_from AND (valid_to IS NULL OR s.day < valid_to)
+GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +133,27 @@ def map_points(enriched: DataFrame, low: float = 50.0, high: float = 400.0) -> D
     )
 
 
+def density_tiles(points: DataFrame, lowest: int = 10, highest: int = 16) -> DataFrame:
+    """Number and mean price of map points in each web map tile, for every zoom level from lowest to highest.
+
+    Points are counted once, in the tiles of the highest level; a tile of a lower level
+    holds those whose numbers it has after dropping the last binary digits.
+    """
+    latitude = F.radians("latitude")
+    north = 1 - F.log(F.tan(latitude) + 1 / F.cos(latitude)) / F.lit(math.pi)
+    finest = points.groupBy(
+        F.floor(2**highest * (F.col("longitude") + 180) / 360).cast("int").alias("x"),
+        F.floor(2**highest * north / 2).cast("int").alias("y"),
+    ).agg(F.count(F.lit(1)).alias("listings"), F.sum("price").alias("price"))
+    levels = F.explode(F.sequence(F.lit(lowest), F.lit(highest))).alias("zoom")
+    dropped = f"{highest} - zoom"
+    return (
+        finest.select("*", levels)
+        .groupBy("zoom", F.expr(f"shiftright(x, {dropped})").alias("tile_x"), F.expr(f"shiftright(y, {dropped})").alias("tile_y"))
+        .agg(F.sum("listings").alias("listings"), (F.sum("price") / F.sum("listings")).alias("avg_price"))
+    )
+
+
 def neighbourhood_coverage(enriched: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Listings per lookup name, plus every listing name the lookup lacks (exact match)."""
     counts = enriched.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("listing_count"))
@@ -210,6 +233,13 @@ SELECT latitude, longitude, listing_price AS price, room_type FROM enriched_list
 WHERE listing_price < 1000 AND listing_price BETWEEN 50 AND 400
 """
 
+DENSITY_TILES_SQL = f"""
+SELECT CAST(z AS INTEGER) AS zoom, CAST(floor(pow(2, z) * (longitude + 180) / 360) AS INTEGER) AS tile_x,
+       CAST(floor(pow(2, z) * (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2) AS INTEGER) AS tile_y,
+       count(*) AS listings, avg(price) AS avg_price
+FROM ({MAP_POINTS_SQL}), range(10, 17) levels(z) GROUP BY ALL
+"""
+
 NEIGHBOURHOOD_COVERAGE_SQL = """
 WITH counts AS (SELECT neighbourhood, count(*) AS listing_count FROM enriched_listings GROUP BY neighbourhood)
 SELECT coalesce(n.neighbourhood, c.neighbourhood) AS neighbourhood,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from staylens.operators import cleaning, nights, star
+from staylens.operators import cleaning, history, names, nights, star
 from staylens.sources.raw import RawTables
 from staylens.sources.store import TableStore, inputs_fingerprint
 
@@ -24,6 +24,9 @@ DIM_LISTINGS = "dim_listings"
 FACT_CALENDAR = "fact_calendar"
 LISTING_AGGREGATES = "listing_aggregates"
 CURRENT_NIGHTS = "current_nights"
+LISTING_OBSERVATIONS = "listing_observations"
+LISTING_HISTORY = "listing_history"
+LISTINGS_REPAIRED = "listings_repaired"
 
 # The name under which the inputs of a finished star schema are noted, and these inputs.
 STAR_SCHEMA = "star_schema"
@@ -61,6 +64,32 @@ def run_merge_nights(raw: RawTables, store: TableStore) -> DataFrame:
     return store.write_parts(merged.withColumn("month", month), CURRENT_NIGHTS, "month", months)
 
 
+def run_merge_listing_history(raw: RawTables, store: TableStore) -> DataFrame:
+    """Merge the landed scrapes into the stored observations and derive every listing's versions anew.
+
+    Versions alone cannot take in a late scrape, as they do not tell on which days a listing
+    was seen; the observations can. They are stored by month, and only the months of this
+    delivery are replaced. A job stopped before the versions are stored leaves the earlier
+    ones, and the next run brings them up to date.
+    """
+    arrived = history.observed_listings(raw.listings(), raw.listing_snapshots())
+    month = F.substring("seen_on", 1, 7)
+    months = sorted(r["month"] for r in arrived.select(month.alias("month")).distinct().collect())
+    stored = store.read_parts(LISTING_OBSERVATIONS, "month", months)
+    merged = history.one_observation_a_day(arrived if stored is None else stored.unionByName(arrived))
+    observations = store.write_parts(merged.withColumn("month", month), LISTING_OBSERVATIONS, "month", months)
+    return store.write(history.listing_versions(observations), LISTING_HISTORY)
+
+
+def run_repair_neighbourhood_names(raw: RawTables, store: TableStore) -> DataFrame:
+    """Store the cleaned listings under the lookup's neighbourhood names; return what became of each name."""
+    repaired = names.repaired_names(cleaning.clean_listings(raw.listings()), raw.neighbourhoods())
+    store.write(names.with_repaired_names(repaired), LISTINGS_REPAIRED)
+    return repaired.select(
+        "listing.id", "listing.last_scraped", F.col("listing.neighbourhood_cleansed").alias("landed_name"), "neighbourhood", "matched"
+    )
+
+
 def run_convert_neighbourhoods(raw: RawTables, store: TableStore) -> DataFrame:
     return store.write(raw.neighbourhoods(), NEIGHBOURHOODS)
 

@@ -95,6 +95,11 @@ def _count_of(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
 
 
+def run_map_density_tiles(enriched: DataFrame, store: TableStore) -> DataFrame:
+    """Store the density map's tiles for the dashboard, in place of earlier ones."""
+    return store.write(market.density_tiles(market.map_points(enriched)), "dashboard/map_density_tiles")
+
+
 EDA_CHART_COUNTS_SQL = "\nUNION ALL ".join(
     _count_of(name, sql)
     for name, sql in (

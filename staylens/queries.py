@@ -18,6 +18,7 @@ from staylens.config import ensure_checkpoint_dir
 from staylens.operators import (
     cleaning,
     distributions,
+    drift,
     history,
     inference,
     market,
@@ -25,6 +26,7 @@ from staylens.operators import (
     peers,
     pricing,
     quality,
+    seasons,
     segments,
     star,
 )
@@ -273,6 +275,11 @@ def convert_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.run_convert_neighbourhoods(raw, store)
 
 
+def repair_neighbourhood_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: bring the neighbourhood names of cleaned listings into the lookup's spelling; landed and repaired names."""
+    return batch.run_repair_neighbourhood_names(*_job(spark, source_dir))
+
+
 def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: store the host dimension, one row per distinct host attribute tuple."""
     raw, store = _job(spark, source_dir)
@@ -378,6 +385,11 @@ def batch_price_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.score_requests(model, RawTables(spark, source_dir).scoring_requests())
 
 
+def price_request_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month by month, how far price requests have moved from the listings that the price model learned from."""
+    return drift.price_request_drift(RawTables(spark, source_dir).scoring_requests(), _model_rows(spark, source_dir))
+
+
 # --- segments --------------------------------------------------------------------------
 
 
@@ -488,6 +500,11 @@ def eda_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.run_eda_chart_data(store)
 
 
+def map_density_tiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: store the density map as tiles per zoom level, for markets with too many listings to draw as points."""
+    return reports.run_map_density_tiles(Inputs(spark, source_dir).enriched(), TableStore.for_dataset(spark, source_dir))
+
+
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: write every dashboard page dataset from the stored tables; their row counts."""
     raw, store = _job(spark, source_dir)
@@ -528,8 +545,8 @@ def merge_calendar_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.run_merge_nights(*_job(spark, source_dir))
 
 
-def _current_nights(inputs: Inputs) -> DataFrame:
-    return nights.latest_nights(nights.delivered_nights(inputs.calendar_clean()))
+def _current_nights(inputs: Inputs, limits: bool = False) -> DataFrame:
+    return nights.latest_nights(nights.delivered_nights(inputs.calendar_clean(), limits), limits)
 
 
 def estimated_stays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -537,6 +554,16 @@ def estimated_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return nights.estimated_stays(_current_nights(Inputs(spark, source_dir)))
 
 
+def stranded_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Free nights per listing that no guest can book, as the gap is shorter than the minimum stay, and their worth."""
+    return nights.stranded_nights(_current_nights(Inputs(spark, source_dir), limits=True))
+
+
+def seasonal_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How dear each night is for the same listings, so that a changing set of listings does not distort the season."""
+    return seasons.seasonal_price_index(_current_nights(Inputs(spark, source_dir)))
+
+
 def monthly_market_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly occupancy, daily rate and revenue per available night by neighbourhood and room type."""
     inputs = Inputs(spark, source_dir)
@@ -551,6 +578,11 @@ def price_change_by_scrape(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: merge the landed scrapes into the stored history of each listing's price and room type."""
+    return batch.run_merge_listing_history(*_job(spark, source_dir))
+
+
 def supply_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings present, new, returned and gone per scrape month and room type."""
     raw = RawTables(spark, source_dir)
