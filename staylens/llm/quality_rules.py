@@ -7,7 +7,8 @@ admissible when an exact binomial test shows, at a level divided by the number o
 rules and strata, that it rejects at most its share of good documents. Testing goes
 from the mildest cutoff to stricter ones and stops at the first that fails, which
 needs no further correction. Of the admissible cutoffs the most useful one is
-taken; a rule without one rejects nothing.
+taken; a rule without one rejects nothing. The test needs independent documents, so
+copies and near copies of a text count as one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staylens.config import ensure_checkpoint_dir
 from staylens.functions.special import regularized_beta
-from staylens.llm.texts import WHITE, count_by_text, covered, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
+from staylens.llm.texts import WHITE, count_by_text, covered, mix, run_hashes, span_hashes, text_blocks, text_bytes, word_spans
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -47,7 +48,7 @@ MEASURES = {
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CAPITALS = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
-_PROFILE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+_PROFILE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "signature")
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -55,8 +56,8 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Per text, the words in windows that occur twice or more in that text."""
+def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the words in windows that occur twice or more in that text, and the smallest hash of a window."""
     windows = run_hashes(span_hashes(data, starts, ends), REPEAT_WINDOW)
     text_of = np.repeat(np.arange(len(words) - 1), np.diff(words))
     inside = np.flatnonzero(text_of[: len(windows)] == text_of[REPEAT_WINDOW - 1 :][: len(windows)])
@@ -67,7 +68,12 @@ def _repeated_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word
     twice = np.zeros(len(codes), dtype=bool)
     twice[order[1:][same]] = True
     twice[order[:-1][same]] = True
-    return count_by_text(covered(inside[twice], REPEAT_WINDOW, len(starts)), words)
+    signatures = np.zeros(len(words) - 1, np.uint64)
+    owners = text_of[inside]
+    first = np.flatnonzero(np.diff(owners, prepend=-1))
+    if len(first):
+        signatures[owners[first]] = np.minimum.reduceat(mix(windows[inside]), first) >> np.uint64(1)
+    return count_by_text(covered(inside[twice], REPEAT_WINDOW, len(starts)), words), signatures.astype(np.int64)
 
 
 def _profile(column: pa.Array) -> pa.Array:
@@ -79,7 +85,9 @@ def _profile(column: pa.Array) -> pa.Array:
         parts["n_symbols"].append(count_by_text(_SYMBOLS[data], offsets))
         parts["n_capitals"].append(count_by_text(_CAPITALS[data], offsets))
         parts["n_dup_lines"].append(np.array([_repeated_lines(t) for t in text_bytes(data, offsets)], np.int64))
-        parts["n_repeat_words"].append(_repeated_words(data, starts, ends, words))
+        repeated, signatures = _windows(data, starts, ends, words)
+        parts["n_repeat_words"].append(repeated)
+        parts["signature"].append(signatures)
     return pa.StructArray.from_arrays([pa.array(np.concatenate(parts[n]), pa.int64()) for n in _PROFILE], names=list(_PROFILE))
 
 
@@ -88,7 +96,8 @@ def text_profile(text: Column) -> Column:
 
     n_words, word_chars (code points in words), n_symbols (#*$%&|<>), n_dup_lines
     (lines with a word that equal an earlier line), n_repeat_words (words in
-    8-word windows that the text has twice or more), n_capitals (A-Z).
+    8-word windows that the text has twice or more), n_capitals (A-Z). signature, the
+    smallest hash of an 8-word window, is the same for most near copies.
     """
     kind = "struct<" + ",".join(f"{n}:bigint" for n in _PROFILE) + ">"
     # Marked as non-deterministic so that Spark runs it once for all uses of its fields.
@@ -139,14 +148,17 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, limit: float, level: float)
 def fit_cutoffs(profiles: DataFrame, labels: DataFrame) -> dict[tuple[int, str], int]:
     """Cutoff cells by (stratum, measure), from text profiles with doc_id and labels (doc_id, quality 0/1).
 
-    All labelled documents that pass the base rules count. Only histograms of
-    fixed size reach the driver. Documents labelled both ways are left out.
+    All labelled documents that pass the base rules count, but of those with the same
+    signature only the one with the smallest doc_id. Only histograms of fixed size reach
+    the driver. Documents labelled both ways are left out.
     """
     sure = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high")).filter("low = high")
     known = profiles.filter(~base_failed()).join(sure.select("doc_id", F.col("high").alias("_good")), "doc_id")
+    # The choice within a group must not depend on the label.
+    once = known.groupBy("signature").agg(F.min(F.struct("doc_id", *_PROFILE[:-1], "_good")).alias("first")).select("first.*")
     cells = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), _cell(m).alias("cell")) for m in MEASURES)))
     counts = (
-        known.select(_stratum(F.col("n_words")).alias("stratum"), "_good", cells.alias("at"))
+        once.select(_stratum(F.col("n_words")).alias("stratum"), "_good", cells.alias("at"))
         .groupBy("stratum", "at.measure", "at.cell", "_good").count().collect()
     )
     histograms = {(s, m): np.zeros((2, CELLS), np.int64) for s in range(len(STRATA) + 1) for m in MEASURES}

@@ -47,6 +47,18 @@ def test_admissible_is_the_exact_binomial_test():
         assert not rules.admissible(rejected, good, limit, chance * 0.9999)
 
 
+def test_copies_of_a_text_are_one_trial(spark):
+    random.seed(6)
+    word = lambda: "".join(random.choices("abcdefgh", k=5))
+    bad = [" ".join(word() + "$$$" for _ in range(40)) for _ in range(900)]
+    good = " ".join(word() for _ in range(40))
+    # Thousands of good documents, but all copies or near copies of one: they prove nothing about a cutoff.
+    copies = [good if k % 2 else good + " " + word() for k in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(bad + copies)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k >= len(bad))) for k in range(len(bad) + len(copies))], "doc_id long, quality int")
+    assert rules.judge_quality(docs, labels).filter("kept").count() == len(bad) + len(copies)
+
+
 def test_rules_reject_bad_documents_and_keep_held_out_good_ones(spark):
     random.seed(5)
     word = lambda: "".join(random.choices("abcdefgh", k=5))
