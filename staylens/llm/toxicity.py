@@ -32,8 +32,8 @@ TRAINING_DOCUMENTS = 8000
 # Lengths of word beginnings in bytes.
 BEGINNINGS = range(4, 13)
 MAX_PATTERNS = 10_000
-# Chance that any beginning is taken for a voter though it says nothing.
-ERROR_LEVEL = 0.01
+# How many beginnings may be expected to become voters by chance; the label model learns to discount them.
+CHANCE_VOTERS = 1.0
 # Documents that share the smallest hash of five words count as copies of one.
 COPY_WORDS = 5
 # Share of toxic documents in which no voter speaks up; votes alone cannot tell it.
@@ -77,6 +77,19 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def fewest_texts(share: float, by_frequency: dict[int, int]) -> int:
+    """In how many toxic texts, and no others, a beginning must occur to say something.
+
+    share is that of toxic texts. by_frequency tells how many beginnings occur in so many
+    texts; those in fewer texts than asked for cannot pass by chance, so they are no trials.
+    """
+    least, trials = 1, sum(by_frequency.values())
+    while trials * share**least > CHANCE_VOTERS:
+        trials -= by_frequency.get(least, 0)
+        least += 1
+    return least
+
+
 def find_patterns(sample: DataFrame) -> list[bytes]:
     """Word beginnings of a labelled sample (text, toxic) that speak for toxicity beyond chance."""
     sizes = {bool(r[0]): r[1] for r in sample.groupBy(F.col("toxic") > 0).count().collect()}
@@ -84,7 +97,8 @@ def find_patterns(sample: DataFrame) -> list[bytes]:
         return []
     counts = sample.mapInArrow(_beginnings, "pattern binary, toxic long, clean long").groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist()
     share = sizes[True] / (sizes[True] + sizes[False])
-    least = math.ceil(math.log(ERROR_LEVEL / max(1, counts.count())) / math.log(share))
+    texts = F.col("toxic") + F.col("clean")
+    least = fewest_texts(share, {r[0]: r[1] for r in counts.groupBy(texts).count().collect()})
     strong = counts.filter((F.col("toxic") >= least) & (F.col("clean") * 50 <= F.col("toxic")))
     found = {bytes(r["pattern"]) for r in strong.orderBy(F.desc("toxic"), "pattern").limit(MAX_PATTERNS).collect()}
     counts.unpersist()

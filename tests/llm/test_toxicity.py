@@ -26,6 +26,15 @@ def test_votes_equal_plain_python():
     assert voters.votes(pa.array(texts, pa.string())) == wanted
 
 
+def test_fewest_texts_leaves_one_voter_to_chance():
+    by_frequency = {1: 900_000, 2: 50_000, 5: 3000, 9: 40}
+    for share in (0.05, 0.1, 0.5):
+        least = tx.fewest_texts(share, by_frequency)
+        expected = lambda k: share**k * sum(n for f, n in by_frequency.items() if f >= k)
+        assert expected(least) <= tx.CHANCE_VOTERS < expected(least - 1)
+    assert tx.fewest_texts(0.5, {}) == 1
+
+
 def made_up_documents(n, seed):
     """Plain sentences; a fifth of them also has insults made up for the test."""
     rng = random.Random(seed)
