@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,21 @@ def test_currency_parsing(spark):
     assert _values(spark, bad, parsing.parse_currency) == [None] * len(bad)
 
 
+def test_plain_prices_skip_the_costly_rules(spark):
+    """Nearly all prices are plain; those with blanks around them need every rule."""
+
+    def seconds(blank: str) -> float:
+        texts = spark.range(2_000_000).select(F.concat(F.lit("$"), "id", F.lit(".50" + blank)).alias("price"))
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert texts.select(F.count(parsing.parse_currency("price"))).first()[0] == 2_000_000
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    assert seconds("") < 0.6 * seconds(" ")
+
+
 def test_percent_parsing(spark):
     got = _values(spark, ["95%", "95", "150%", "N/A", "", None, "nan", "inf", " 7 % "], parsing.parse_percent)
     assert got == [0.95, 0.95, 1.5, None, None, None, None, None, 0.07]
