@@ -120,6 +120,17 @@ def merge_summaries(parts: list[tuple[np.ndarray, np.ndarray]], capacity: int) -
     return keys, counts, lost
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Ascending 32-bit keys as the gaps between them, all lowest bytes first: the shuffle can compress the others."""
+    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(body: bytes) -> np.ndarray:
+    """The keys that packed() has written."""
+    gaps = np.ascontiguousarray(np.frombuffer(body, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return np.cumsum(gaps, dtype=np.uint32)
+
+
 class _Summary:
     """The merged summary of one hash partition, built up from those of the tasks."""
 
@@ -161,7 +172,7 @@ def _summarize(max_words: int, least: int, partition_bits: int):
         mass = np.add.reduceat(counts, first)
         bounds = np.append(first, len(keys)).tolist()
         keys, counts = keys.astype(np.uint32), counts.astype(kind)
-        bodies = [(keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+        bodies = [(packed(keys[a:b]), counts[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
         n = len(first)
         columns = [
             pa.array(np.tile(part[first], 2)),
@@ -213,7 +224,7 @@ def _survivors(least: int, slice_bits: int):
                 # All sums of a partition come before its counters, so its capacity is known by then.
                 summary.mass += mass
                 if keys is not None:
-                    summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, kind).astype(np.int64))
+                    summary.add(unpacked(keys), np.frombuffer(counts, kind).astype(np.int64))
         if summary is not None:
             yield marked(summary)
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staylens.llm import collocations as co
@@ -65,6 +66,13 @@ def test_many_small_summaries_give_the_same(spark, monkeypatch):
     assert sorted(map(tuple, co.collocations(docs).collect())) == brute(rows)
 
 
+def test_packed_keys_come_back_and_compress():
+    keys = np.unique(np.random.default_rng(2).integers(0, 2**32, 100_000, dtype=np.uint64)).astype(np.uint32)
+    for some in (keys, keys[:1], keys[:0], np.array([0, 2**32 - 1], np.uint32)):
+        assert co.unpacked(co.packed(some)).tolist() == some.tolist()
+    assert len(pa.compress(co.packed(keys), "lz4", asbytes=True)) < 0.7 * keys.nbytes
+
+
 def test_no_documents(spark):
     assert co.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
