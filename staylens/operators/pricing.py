@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from staylens.config import ensure_checkpoint_dir
 from staylens.operators.cleaning import CITY_BOX
 from staylens.operators.partitioning import cached_for_iteration
 
@@ -35,6 +36,8 @@ FOLDS = 5
 MIN_LEAF_ROWS = 100
 # Tables too small for leaves of that size get trees of so many leaves.
 LEAST_LEAVES = 4
+# A fit runs some 600 short jobs over all partitions, each of which reports to the driver every time.
+TRAINING_ROWS_PER_PARTITION = 250_000
 
 # Input limits of a price request: whole numbers in these inclusive ranges.
 REQUEST_LIMITS = {"accommodates": (1, 16), "bedrooms": (1, 10), "beds": (1, 16)}
@@ -96,8 +99,17 @@ def price_model(
 
 
 def training_frame(df: DataFrame) -> DataFrame:
-    """Model rows cached and sized for repeated scans: each boosting round reads them again."""
-    return cached_for_iteration(df)
+    """Model rows stored and sized for repeated scans: each boosting round reads them again.
+
+    A checkpoint cuts them off from the plan that made them. Otherwise every task of every
+    round would carry that plan and send its metrics back to the driver.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sized = cached_for_iteration(df, TRAINING_ROWS_PER_PARTITION)
+    try:
+        return sized.checkpoint()
+    finally:
+        sized.unpersist()
 
 
 def leaf_rows(rows: int) -> int:

@@ -231,3 +231,9 @@ def test_kmeans_counts_equal_points_and_outlives_unsettled_starts(spark, monkeyp
     assert centres == [pytest.approx((2 / 52, 0.0)), pytest.approx((10.0, 0.0)), pytest.approx((20.0, 1.0))]
     monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
     assert len(segments.fit_kmeans(frame, starts=2).clusterCenters()) == 3
+
+
+def test_training_rows_leave_their_plan_behind(spark):
+    rows = pricing.training_frame(spark.range(600_000).repartition(7))
+    assert rows.rdd.getNumPartitions() == 3
+    assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
