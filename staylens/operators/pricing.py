@@ -79,7 +79,11 @@ def price_model(
     seed: int = SEED,
     min_leaf_rows: int = MIN_LEAF_ROWS,
 ) -> Pipeline:
-    """Unfitted pipeline: assemble FEATURES in order, boost squared-error trees on `label`."""
+    """Unfitted pipeline: assemble FEATURES in order, boost squared-error trees on `label`.
+
+    Rows find their tree node by descending the tree. In trees this shallow that is cheaper
+    than keeping and joining a cached node number per row, and gives the same trees.
+    """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error")
     gbt = GBTRegressor(
         featuresCol="features",
@@ -92,7 +96,7 @@ def price_model(
         seed=seed,
         maxBins=32,
         minInstancesPerNode=min_leaf_rows,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, gbt])

@@ -237,3 +237,7 @@ def test_training_rows_leave_their_plan_behind(spark):
     rows = pricing.training_frame(spark.range(600_000).repartition(7))
     assert rows.rdd.getNumPartitions() == 3
     assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_trees_do_without_a_cached_node_per_row():
+    assert not pricing.price_model().getStages()[-1].getCacheNodeIds()
