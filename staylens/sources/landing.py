@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructField, StructType, TimestampType
 
 # Text read as missing, the customary CSV NA tokens.
 MISSING_TOKENS = (
@@ -40,21 +40,37 @@ MISSING_TOKENS = (
 )
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+PLAIN_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def _known(text: Column) -> Column:
+    return F.when(text.isin(list(MISSING_TOKENS)), F.lit(None)).otherwise(text)
 
 
 def _typed(text: Column, data_type: DataType, timestamp_format: str) -> Column:
-    """The text as a value of data_type; text that is none fails the read, rather than turning NULL."""
-    value = _parsed(text, data_type, timestamp_format)
+    """The text as a value of data_type; text that is none fails the read, rather than turning NULL.
+
+    Only text without a value is looked at again, to tell a missing-value token from a bad one.
+    """
+    if isinstance(data_type, StringType):
+        return _known(text)
+    if isinstance(data_type, FractionalType):
+        # Some tokens would also pass as a number that is not one.
+        text = _known(text)
     bad = F.raise_error(F.concat(F.lit(f"not a {data_type.simpleString()} value: "), text))
-    return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value)
+    return F.coalesce(_parsed(text, data_type, timestamp_format), F.when(_known(text).isNotNull(), bad).cast(data_type))
 
 
 def _parsed(text: Column, data_type: DataType, timestamp_format: str) -> Column:
     if isinstance(data_type, IntegralType):
         # Tables that passed through a float column hold whole numbers as '2.0'.
-        return F.regexp_replace(text, r"\.0*$", "").try_cast(data_type)
+        return F.coalesce(text.try_cast(data_type), F.regexp_replace(text, r"\.0*$", "").try_cast(data_type))
     if isinstance(data_type, TimestampType):
-        return F.try_to_timestamp(text, F.lit(timestamp_format))
+        value = F.try_to_timestamp(text, F.lit(timestamp_format))
+        if timestamp_format == TIMESTAMP_TEXT:
+            # Spark's own cast needs no formatter, but takes other layouts too.
+            value = F.coalesce(F.when(text.rlike(PLAIN_TIMESTAMP), text.try_cast(data_type)), value)
+        return value
     if isinstance(data_type, DateType):
         return F.try_to_date(text, "yyyy-MM-dd")
     return text.try_cast(data_type)
@@ -86,10 +102,6 @@ def read_landed_csv(
         raise ValueError(f"landed files lack columns: {', '.join(missing)}")
     declared_names = {f.name for f in declared.fields}
 
-    def cleaned(name: str) -> Column:
-        c = F.col(f"`{name}`")
-        return F.when(c.isin(list(MISSING_TOKENS)), F.lit(None)).otherwise(c)
-
-    cols = [_typed(cleaned(f.name), f.dataType, timestamp_format).alias(f.name) for f in declared.fields]
-    cols += [cleaned(c).alias(c) for c in text.columns if c not in declared_names]
+    cols = [_typed(F.col(f"`{f.name}`"), f.dataType, timestamp_format).alias(f.name) for f in declared.fields]
+    cols += [_known(F.col(f"`{c}`")).alias(c) for c in text.columns if c not in declared_names]
     return text.select(*cols)

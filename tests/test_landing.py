@@ -20,3 +20,14 @@ def test_other_column_order_or_bad_number_fails(spark, tmp_path, second):
     (tmp_path / "b.csv").write_text(second)
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_landed_csv(spark, str(tmp_path), ROOMS).collect()
+
+
+def test_times_are_read_in_the_declared_layout_only(spark, tmp_path):
+    declared = schema_of("id bigint, seen timestamp")
+    (tmp_path / "a.csv").write_text("id,seen\n1,2026-06-12 00:01:29\n2,NA\nNaN,2026-06-12 23:59:59\n")
+    rows = read_landed_csv(spark, str(tmp_path), declared).selectExpr("id", "string(seen)").collect()
+    assert sorted(map(tuple, rows), key=repr) == [(1, "2026-06-12 00:01:29"), (2, None), (None, "2026-06-12 23:59:59")]
+    for bad in ("2026-06-12T00:01:29", "2026-06-12", "2026-02-30 00:00:00"):
+        (tmp_path / "a.csv").write_text(f"id,seen\n1,{bad}\n")
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_landed_csv(spark, str(tmp_path), declared).collect()
