@@ -103,7 +103,9 @@ def _start_totals_stream(
             arrived = store.read(TOTALS).unionByName(arrived)
         store.write(add(arrived), TOTALS, note=f"{checkpoint} {batch_id}")
 
-    return _run(raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
+    # A batch reaches merge with all columns of the stream read, so the others are left out before.
+    needed = raw_stream.select("listing_id", "date", "available")
+    return _run(needed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), available_now)
 
 
 def start_listing_occupancy_stream(

@@ -140,3 +140,17 @@ def test_scoring_stream_equals_batch_scoring(spark, tmp_path):
     ss.start_scoring_stream(model, source, sink, cp).awaitTermination()
     expected = pricing.score_requests(model, spark.read.parquet(str(landing)))
     assert_same_rows(spark.read.parquet(sink).toPandas(), expected.toPandas())
+
+
+def test_totals_streams_read_only_the_columns_they_need(spark, tmp_path, calendar_pdf):
+    landing, seen = tmp_path / "landing", []
+    landing.mkdir()
+    _land(calendar_pdf, landing, range(0, 1))
+
+    def totals(rows):
+        seen.append(rows.columns)
+        return rows.groupBy("listing_id").count()
+
+    stream = cs._start_totals_stream(_source(spark, landing), totals, lambda t: t, str(tmp_path / "result"), str(tmp_path / "cp"), True)
+    stream.awaitTermination()
+    assert seen == [["listing_id", "date", "available"]]
