@@ -10,17 +10,20 @@ cost many times the corpus. So two passes are made:
    reaches this count always keeps a counter. What all counters lost tells which of the
    others cannot have reached it.
 2. The surviving counters, one bit each, let a second pass tell the few phrases that may
-   be frequent. These are counted by their words, and the least count is applied.
+   be frequent. These are counted by their words, first in each block of texts and then in each
+   hash partition, and the least count is applied.
 
 A phrase that survives by chance costs a row of the second pass and changes no result.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ SCALE = 1_000_000
 SUMMARY_MASS = 10_000_000
 # Counters that a task holds before it sends its summaries.
 TASK_COUNTERS = 2_000_000
+# Phrase counts that a task takes in before it adds up those of equal phrases.
+TASK_PHRASES = 500_000
 # Bits of the survivors' filter: this many for each counter there may be, within these limits (as powers of two).
 FILTER_BITS_EACH = 8
 FILTER_LIMITS = (16, 29)
@@ -109,6 +114,13 @@ def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first)
 
 
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with how often each occurs; keys is overwritten."""
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys))).astype(np.uint32)
+
+
 def merge_summaries(parts: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
     """One Misra-Gries summary (keys, counts) of several, with at most capacity counters, and what each lost."""
     keys, counts = _added(*(np.concatenate(x) for x in zip(*parts)))
@@ -168,8 +180,7 @@ def _summarize(max_words: int, least: int, partition_bits: int):
     def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         part = (keys >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        counts = np.minimum(counts, least)
-        mass = np.add.reduceat(counts, first)
+        mass = np.add.reduceat(counts, first, dtype=np.int64)
         bounds = np.append(first, len(keys)).tolist()
         keys, counts = keys.astype(np.uint32), counts.astype(kind)
         bodies = [(packed(keys[a:b]), counts[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
@@ -182,24 +193,32 @@ def _summarize(max_words: int, least: int, partition_bits: int):
         ]
         return pa.RecordBatch.from_arrays(columns, names=["part", "mass", "keys", "counts"])
 
+    def joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*parts))
+        # The parts go before the sort, which needs as much memory again.
+        parts.clear()
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        del order
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return keys[first], np.minimum(np.add.reduceat(counts, first, dtype=np.int64), least).astype(np.uint32)
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, fresh, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+        parts, waiting = [], 0
         for batch in batches:
             for phrases, _ in _blocks(batch):
                 own = [phrases.hashes(n, phrases.places(n)) for n in range(1, max_words + 1)]
                 # The highest bits name the partition, the next 32 the counter.
-                own = np.concatenate(own) >> shift
-                fresh.append(_added(own, np.ones(len(own), np.int64)))
-                waiting += len(fresh[-1][0])
+                own = _counted(np.concatenate(own) >> shift)
+                if len(own[0]):
+                    parts.append(own)
+                    waiting += len(own[0])
                 if waiting > TASK_COUNTERS:
-                    keys, counts = _added(*(np.concatenate(x) for x in zip((keys, counts), *fresh)))
-                    fresh, waiting = [], 0
-                    if len(keys) > TASK_COUNTERS:
-                        yield rows(keys, counts)
-                        keys, counts = keys[:0], counts[:0]
-        keys, counts = _added(*(np.concatenate(x) for x in zip((keys, counts), *fresh)))
-        if len(keys):
-            yield rows(keys, counts)
+                    parts, waiting = [joined(parts)], 0
+                    if len(parts[0][0]) > TASK_COUNTERS:
+                        yield rows(*parts.pop())
+        if parts:
+            yield rows(*joined(parts))
 
     return summarize
 
@@ -231,8 +250,28 @@ def _survivors(least: int, slice_bits: int):
     return merge
 
 
+def _packed_phrases(part: np.ndarray, lang: np.ndarray, order: np.ndarray, phrases: list[bytes], n: np.ndarray, names: dict[int, str]) -> pa.RecordBatch:
+    """A row for each hash partition and language: its phrases, one a line and sorted by order, and their counts."""
+    at = np.lexsort((order, lang, part))
+    part, lang, n = part[at], lang[at], n[at].astype(np.uint32)
+    phrases = [phrases[k] for k in at.tolist()]
+    first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (lang[1:] != lang[:-1])))
+    bounds = list(zip(first.tolist(), [*first[1:].tolist(), len(at)]))
+    columns = [
+        pa.array(part[first]),
+        pa.array([names[code] for code in lang[first].tolist()], pa.string()),
+        pa.array([zlib.compress(b"\n".join(phrases[a:b]), 1) for a, b in bounds], pa.binary()),
+        pa.array([zlib.compress(n[a:b].tobytes(), 1) for a, b in bounds], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["part", "lang", "phrases", "counts"])
+
+
 def _count_survivors(max_words: int, partition_bits: int, slice_bits: int, shared):
-    """Counts of the phrases that the filter lets through, and of all words (as an empty phrase)."""
+    """Counts of the phrases that the filter lets through, and of all words (as an empty phrase), for every hash partition.
+
+    Frequent phrases occur in most blocks of texts, so they are packed: those that begin
+    with the same word stand together and compress well.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
@@ -240,9 +279,8 @@ def _count_survivors(max_words: int, partition_bits: int, slice_bits: int, share
             for phrases, names in _blocks(batch):
                 # A second hash of each word, so that phrases are told apart by 128 bits.
                 other = span_hashes(phrases.data ^ np.uint8(0xA5), phrases.starts, phrases.ends)
-                by_code = dict(zip(_language_codes(names).tolist(), names))
                 codes, totals = np.unique(phrases.language, return_counts=True)
-                columns = [[by_code[c] for c in codes.tolist()]], [np.zeros(len(codes), np.int32)], [[b""] * len(codes)], [totals]
+                parts, langs, orders, written, counts = [np.zeros(len(codes), np.int64)], [codes], [codes], [b""] * len(codes), [totals]
                 for words in range(1, max_words + 1):
                     places = phrases.places(words)
                     hashes = phrases.hashes(words, places)
@@ -256,24 +294,55 @@ def _count_survivors(max_words: int, partition_bits: int, slice_bits: int, share
                     hashes, check = hashes[order], check[order]
                     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (check[1:] != check[:-1])))
                     own = places[order[first]]
-                    columns[0].append([by_code[c] for c in phrases.language[own].tolist()])
-                    columns[1].append(np.full(len(own), words, np.int32))
-                    columns[2].append(phrases.written(words, own))
-                    columns[3].append(np.diff(np.append(first, len(order))))
-                lang, words, phrase, n = columns
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([x for part in lang for x in part], pa.string()),
-                        pa.array(np.concatenate(words)),
-                        pa.array([x for part in phrase for x in part], pa.binary()).cast(pa.string()),
-                        pa.array(np.concatenate(n).astype(np.int64)),
-                    ],
-                    names=["lang", "words", "phrase", "n"],
-                )
+                    parts.append((hashes[first] >> np.uint64(32 - partition_bits) >> np.uint64(32)).astype(np.int64))
+                    langs.append(phrases.language[own])
+                    orders.append(phrases.codes[own])
+                    written += phrases.written(words, own)
+                    counts.append(np.diff(np.append(first, len(order))))
+                if len(codes):
+                    by_code = dict(zip(_language_codes(names).tolist(), names))
+                    yield _packed_phrases(*map(np.concatenate, (parts, langs, orders)), written, np.concatenate(counts), by_code)
 
     return count
 
 
+def _added_phrases(tables: list[pa.Table]) -> pa.Table:
+    """lang, phrase and n of several tables, with equal phrases summed up."""
+    summed = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return summed.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+
+def _merge_phrases(least: int):
+    """Sum up the counts of each hash partition; keep what occurs often enough, and the numbers of all words."""
+
+    def frequent(tables: list[pa.Table]) -> pa.RecordBatch:
+        lang, phrase, n = _added_phrases(tables).combine_chunks().columns
+        # Words hold no spaces.
+        words = pc.if_else(pc.equal(pc.binary_length(phrase), 0), 0, pc.add(pc.count_substring(phrase, " "), 1))
+        result = pa.table([lang, words.cast(pa.int32()), phrase.cast(pa.string()), n], names=["lang", "words", "phrase", "n"])
+        result = result.filter(pc.or_(pc.greater_equal(n, least), pc.equal(words, 0)))
+        return pa.RecordBatch.from_arrays([c.combine_chunks() for c in result.columns], names=result.column_names)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, tables, waiting = None, [], 0
+        for batch in batches:
+            for part, lang, phrases, counts in zip(*(batch[c] for c in ("part", "lang", "phrases", "counts"))):
+                if part != current and tables:
+                    yield frequent(tables)
+                    tables, waiting = [], 0
+                current = part
+                phrase = pa.array(zlib.decompress(phrases.as_py()).split(b"\n"), pa.binary())
+                n = pa.array(np.frombuffer(zlib.decompress(counts.as_py()), np.uint32).astype(np.int64))
+                tables.append(pa.table([pa.repeat(lang, len(n)), phrase, n], names=["lang", "phrase", "n"]))
+                waiting += len(n)
+                if waiting > TASK_PHRASES:
+                    tables, waiting = [_added_phrases(tables)], 0
+        if tables:
+            yield frequent(tables)
+
+    return merge
+
+
 def frequent_phrases(docs: DataFrame, max_words: int = 3, least: int = 10) -> DataFrame:
     """lang, words, phrase and n of every phrase of 1 to max_words words that occurs at least so often in its language.
 
@@ -300,8 +369,12 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, least: int = 10) -> Da
         at = row["part"] << (slice_bits - 3)
         kept[at : at + (1 << (slice_bits - 3))] = np.frombuffer(row["bits"], np.uint8)
     count = _count_survivors(max_words, partition_bits, slice_bits, spark.sparkContext.broadcast(kept))
-    counted = texts.mapInArrow(count, "lang string, words int, phrase string, n long")
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
+    counted = texts.mapInArrow(count, "part long, lang string, phrases binary, counts binary")
+    return (
+        counted.repartition(1 << partition_bits, "part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_merge_phrases(least), "lang string, words int, phrase string, n long")
+    )
 
 
 def _whole(column: str):

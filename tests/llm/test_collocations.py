@@ -62,6 +62,7 @@ def test_many_small_summaries_give_the_same(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(7)
     monkeypatch.setattr(co, "SUMMARY_MASS", 500)
     monkeypatch.setattr(co, "TASK_COUNTERS", 50)
+    monkeypatch.setattr(co, "TASK_PHRASES", 40)
     monkeypatch.setattr(co, "FILTER_LIMITS", (4, 5))
     assert sorted(map(tuple, co.collocations(docs).collect())) == brute(rows)
 
@@ -73,6 +74,19 @@ def test_packed_keys_come_back_and_compress():
     assert len(pa.compress(co.packed(keys), "lz4", asbytes=True)) < 0.7 * keys.nbytes
 
 
+def test_phrases_of_a_task_travel_in_few_bytes():
+    rng = np.random.default_rng(4)
+    words = ["".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(3, 9))) for _ in range(120)]
+    # Texts made up for the test.
+    text = [" ".join(rng.choice(words, 400)) for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(text), "text": text})
+    everything = type("Shared", (), {"value": np.full(1 << 13, 255, np.uint8)})
+    [rows] = co._count_survivors(2, 0, 16, everything)([batch])
+    [frequent] = co._merge_phrases(1)([rows])
+    assert frequent.num_rows > 14_000 and rows.nbytes < 6 * frequent.num_rows
+    assert sum(n for n, w in zip(frequent["n"].to_pylist(), frequent["words"].to_pylist()) if w == 1) == 400 * 200
+
+
 def test_no_documents(spark):
     assert co.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
