@@ -76,7 +76,9 @@ def seasonal_price_index(nights: DataFrame) -> DataFrame:
     """
     priced = nights.filter(F.col("nightly_price") > 0)
     night = F.struct(F.unix_date("date").alias("day"), F.col("nightly_price").alias("price"))
-    by_listing = priced.groupBy("listing_id").agg(F.collect_list(night).alias("nights")).select("nights")
+    # Dealt out first, since lists of the few nights that a listing has in each task would save nothing.
+    dealt = priced.select("listing_id", night.alias("night")).repartition("listing_id")
+    by_listing = dealt.groupBy("listing_id").agg(F.collect_list("night").alias("nights")).select("nights")
     parts = by_listing.mapInArrow(_equations, "day int, other int, shared double, nights long, price double, deviation double")
     sums = [F.sum(c).alias(c) for c in ("shared", "nights", "price", "deviation")]
     cells = parts.groupBy("day", "other").agg(*sums).toPandas()

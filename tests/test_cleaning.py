@@ -17,6 +17,7 @@ def _values(spark, texts, fn):
 def test_currency_parsing(spark):
     good = ["$1,200.00", " $85 ", "-$5", "1e3", "\t$12.50\n", "+3"]
     assert _values(spark, good, parsing.parse_currency) == [1200.0, 85.0, -5.0, 1000.0, 12.5, 3.0]
+    assert _values(spark, ["$85", "$85.25", "$$85", "$85$", "$0", "$.5"], parsing.parse_currency) == [85.0, 85.25, 85.0, 85.0, 0.0, 0.5]
     bad = [None, "", "ask", "€90", "1 200", "nan", "12d", "inf", "1_000", "0x1p3", "1e400", "NaN", "$"]
     assert _values(spark, bad, parsing.parse_currency) == [None] * len(bad)
 
@@ -36,6 +37,19 @@ def test_plain_prices_skip_the_costly_rules(spark):
     assert seconds("") < 0.6 * seconds(" ")
 
 
+def test_prices_with_one_leading_dollar_need_no_replacing(spark):
+    def seconds(before: str, after: str) -> float:
+        texts = spark.range(3_000_000).select(F.concat(F.lit(before), "id", F.lit(".50" + after)).alias("price"))
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.select(F.sum(parsing.parse_currency("price"))).first()
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    assert seconds("$", "") < 0.8 * seconds("", "$")
+
+
 def test_percent_parsing(spark):
     got = _values(spark, ["95%", "95", "150%", "N/A", "", None, "nan", "inf", " 7 % "], parsing.parse_percent)
     assert got == [0.95, 0.95, 1.5, None, None, None, None, None, 0.07]
